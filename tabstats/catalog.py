@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabstats.plans import film_jobs
+from tabstats.plans import film_jobs, line_profiles, line_views
 from tabstats.sources.tables import read_table
 
 
@@ -59,3 +59,97 @@ def film_skip_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     return film_jobs.quarantine_rejected_lines(film_lines(spark, folder))
+
+
+# Single-rule views of the export lines.
+
+
+def split_line_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return line_views.split_line_fields(film_lines(spark, folder))
+
+
+def drop_header_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return line_views.drop_header_lines(film_lines(spark, folder), "star")
+
+
+def exact_width_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return line_views.exact_width_lines(film_lines(spark, folder), 15)
+
+
+def min_width_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return line_views.min_width_lines(film_lines(spark, folder), 10)
+
+
+def project_film_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return line_views.project_film_fields(film_lines(spark, folder))
+
+
+def parse_film_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    return line_views.parse_film_numbers(film_lines(spark, folder))
+
+
+def films_from_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return line_views.films_from_lines(film_lines(spark, folder))
+
+
+def non_empty_star_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return line_views.non_empty_star_lines(film_lines(spark, folder))
+
+
+def listed_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return line_views.listed_rating_lines(film_lines(spark, folder))
+
+
+def numeric_runtime_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return line_views.numeric_runtime_lines(film_lines(spark, folder))
+
+
+def labelled_runtimes(spark: SparkSession, folder: str) -> DataFrame:
+    return line_views.labelled_runtimes(film_lines(spark, folder))
+
+
+# Profiles, rankings and estimates over the export lines.
+
+
+def actor_employment_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return line_profiles.actor_employment_report_lines(film_lines(spark, folder))
+
+
+def top_actors(spark: SparkSession, folder: str) -> DataFrame:
+    return line_profiles.top_actors(film_lines(spark, folder))
+
+
+def approx_distinct_stars(spark: SparkSession, folder: str) -> DataFrame:
+    return line_profiles.approx_distinct_stars(film_lines(spark, folder))
+
+
+def approx_runtime_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return line_profiles.approx_runtime_quantiles(film_lines(spark, folder))
+
+
+def approx_top_actors(spark: SparkSession, folder: str) -> DataFrame:
+    return line_profiles.approx_top_actors(film_lines(spark, folder))
+
+
+def actor_distinct_titles(spark: SparkSession, folder: str) -> DataFrame:
+    return line_profiles.actor_distinct_titles(film_lines(spark, folder))
+
+
+def runtime_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return line_profiles.runtime_histogram(film_lines(spark, folder))
+
+
+def file_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return line_profiles.file_quality_report(film_lines(spark, folder))
+
+
+def repeated_film_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return line_profiles.repeated_film_lines(film_lines(spark, folder))
+
+
+def unlisted_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return line_profiles.unlisted_rating_counts(film_lines(spark, folder))
+
+
+def field_fill_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return line_profiles.field_fill_profile(film_lines(spark, folder))
