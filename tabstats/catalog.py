@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabstats.plans import film_jobs, line_profiles, line_views
+from tabstats.plans import catalogue, film_jobs, line_profiles, line_views
 from tabstats.sources.tables import read_table
 
 
@@ -153,3 +153,50 @@ def unlisted_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def field_fill_profile(spark: SparkSession, folder: str) -> DataFrame:
     return line_profiles.field_fill_profile(film_lines(spark, folder))
+
+
+# The typed film catalogue.
+
+
+def films_total_votes(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.films_total_votes(films(spark, folder))
+
+
+def films_average_score(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.films_average_score(films(spark, folder))
+
+
+def films_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.films_per_genre(films(spark, folder))
+
+
+def films_mean_runtime_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.films_mean_runtime_by_rating(films(spark, folder))
+
+
+def star_average_score(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.star_average_score(films(spark, folder))
+
+
+def films_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.films_reports(films(spark, folder))
+
+
+def distinct_films(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.distinct_films(films(spark, folder))
+
+
+def genre_rating_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.genre_rating_scores(films(spark, folder))
+
+
+def yearly_film_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.yearly_film_stats(films(spark, folder))
+
+
+def director_film_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.director_film_counts(films(spark, folder))
+
+
+def company_gross_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.company_gross_totals(films(spark, folder))
