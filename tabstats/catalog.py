@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabstats.plans import catalogue, film_jobs, line_profiles, line_views
+from tabstats.plans import catalogue, conversion, film_jobs, line_profiles, line_views
 from tabstats.sources.tables import read_table
 
 
@@ -200,3 +200,22 @@ def director_film_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_gross_totals(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.company_gross_totals(films(spark, folder))
+
+
+# The original CSV records.
+
+
+def parse_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    return conversion.parse_csv_records(film_csv(spark, folder))
+
+
+def csv_to_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    return conversion.csv_to_tsv(film_csv(spark, folder))
+
+
+def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return conversion.csv_quarantine(film_csv(spark, folder)).drop("record")
+
+
+def csv_film_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return conversion.csv_film_reports(film_csv(spark, folder))

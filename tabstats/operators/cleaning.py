@@ -15,15 +15,28 @@ from pyspark.sql import functions as F
 from tabstats.functions import field_at, parse_number, split_fields
 
 
+def with_first_line(lines: DataFrame) -> DataFrame:
+    """Ensure a boolean ``first_line`` column: true for the first line of each file.
+
+    Lines read from files or tables carry their byte ``line_offset``, and the
+    first line is the one at offset 0. Lines derived another way (such as CSV
+    records converted to TSV) provide ``first_line`` themselves.
+    """
+    if "first_line" in lines.columns:
+        return lines
+    return lines.withColumn("first_line", F.col("line_offset") == 0)
+
+
 def with_fields(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``fields`` (the split line) and ``n_fields`` (its width)."""
+    """Add ``fields`` (the split line), ``n_fields`` (its width) and ``first_line``."""
     fields = split_fields(F.col(line))
-    return lines.withColumn("fields", fields).withColumn("n_fields", F.size("fields"))
+    out = with_first_line(lines).withColumn("fields", fields)
+    return out.withColumn("n_fields", F.size("fields"))
 
 
-def is_header(tokens: Iterable[str], line: str = "line", offset: str = "line_offset") -> Column:
-    """A header is the first line of a file (offset 0) containing every token, case-sensitively."""
-    cond = F.col(offset) == 0
+def is_header(tokens: Iterable[str], line: str = "line") -> Column:
+    """A header is the first line of a file containing every token, case-sensitively."""
+    cond = F.col("first_line")
     for token in tokens:
         cond = cond & F.col(line).contains(token)
     return cond
@@ -35,7 +48,7 @@ def drop_header(lines: DataFrame, tokens: Iterable[str], line: str = "line") ->
     A header repeated later in a file is kept, and a first line that is a
     film containing the token is dropped; that is the rule the reports use.
     """
-    return lines.where(~is_header(list(tokens), line))
+    return with_first_line(lines).where(~is_header(list(tokens), line))
 
 
 def filter_exact_width(df: DataFrame, n: int, width: str = "n_fields") -> DataFrame:
