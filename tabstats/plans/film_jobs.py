@@ -164,13 +164,13 @@ def genre_average_score(lines: DataFrame) -> DataFrame:
     return run_report(lines, GENRE_AVERAGE_SCORE)
 
 
-def film_reports(lines: DataFrame) -> DataFrame:
-    """All five reports from one scan and one shuffle, as ``(report, key, value)``.
+def film_report_totals(lines: DataFrame) -> DataFrame:
+    """Sum and count per (group, key) for all five reports, from one scan and one shuffle.
 
     Every line contributes up to four (group, key, measure) entries, one per
-    distinct rule set (the two runtime reports share theirs). A single
-    aggregation by (group, key) keeps sum and count, from which each report's
-    value and the genre threshold follow.
+    distinct rule set (the two runtime reports share theirs). The result,
+    ``(grp, key, total, n)``, is combinable: totals of disjoint inputs add up,
+    which is what lets a stream keep it as state.
     """
     parsed = with_fields(lines)
     groups = [TOTAL_RUNTIME, ACTOR_EMPLOYMENT, RATING_AVERAGE_VOTES, GENRE_AVERAGE_SCORE]
@@ -179,22 +179,31 @@ def film_reports(lines: DataFrame) -> DataFrame:
         for r in groups
     ])
     exploded = parsed.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")).select("e.*")
-    agg = exploded.groupBy("grp", "key").agg(F.sum("measure").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    return exploded.groupBy("grp", "key").agg(F.sum("measure").alias("total"), F.count(F.lit(1)).alias("n"))
+
+
+def film_report_rows(totals: DataFrame) -> DataFrame:
+    """Turn ``film_report_totals`` into the reports' ``(report, key, value)`` rows."""
 
     def row(report: FilmReport, value: Column, when: Column) -> Column:
         key = F.lit(report.name) if report.key_field is None else F.col("key")
         return F.when(when, F.struct(F.lit(report.name).alias("report"), key.alias("key"), value.cast("double").alias("value")))
 
-    mean = F.col("_sum") / F.col("_n")
+    mean = F.col("total") / F.col("n")
     grp = F.col("grp")
     rows = F.array(
-        row(TOTAL_RUNTIME, F.col("_sum"), grp == TOTAL_RUNTIME.name),
+        row(TOTAL_RUNTIME, F.col("total"), grp == TOTAL_RUNTIME.name),
         row(AVERAGE_RUNTIME, mean, grp == TOTAL_RUNTIME.name),
-        row(ACTOR_EMPLOYMENT, F.col("_n"), grp == ACTOR_EMPLOYMENT.name),
+        row(ACTOR_EMPLOYMENT, F.col("n"), grp == ACTOR_EMPLOYMENT.name),
         row(RATING_AVERAGE_VOTES, mean, grp == RATING_AVERAGE_VOTES.name),
-        row(GENRE_AVERAGE_SCORE, mean, (grp == GENRE_AVERAGE_SCORE.name) & (F.col("_n") >= GENRE_AVERAGE_SCORE.min_count)),
+        row(GENRE_AVERAGE_SCORE, mean, (grp == GENRE_AVERAGE_SCORE.name) & (F.col("n") >= GENRE_AVERAGE_SCORE.min_count)),
     )
-    return agg.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("r")).select("r.*")
+    return totals.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("r")).select("r.*")
+
+
+def film_reports(lines: DataFrame) -> DataFrame:
+    """All five reports from one scan and one shuffle, as ``(report, key, value)``."""
+    return film_report_rows(film_report_totals(lines))
 
 
 def _reasons(lines: DataFrame, keep: list[str]) -> DataFrame:

@@ -135,3 +135,18 @@ def field_fill_profile(lines: DataFrame) -> DataFrame:
         F.count(F.when(F.col("value") == "", 1)).alias("n_empty"),
         F.count(parse_number(F.col("value"))).alias("n_numbers"),
     )
+
+
+def export_day(file_name: str = "file_name"):
+    """The export day of a file: its ``YYYY-MM-DD`` folder, as a date (null when absent or invalid)."""
+    day = F.regexp_extract(F.col(file_name), r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+    return F.when(day != "", F.try_to_timestamp(day, F.lit("yyyy-MM-dd")).cast("date"))
+
+
+def export_day_runtime_totals(lines: DataFrame) -> DataFrame:
+    """Valid runtime lines and their total per export day; days without one are absent."""
+    parsed = with_fields(lines).where(TOTAL_RUNTIME.valid())
+    rows = parsed.select(export_day().alias("export_day"), TOTAL_RUNTIME.measure().alias("runtime"))
+    return rows.groupBy("export_day").agg(
+        F.count(F.lit(1)).alias("n_valid"), F.sum("runtime").alias("total_runtime")
+    )

@@ -86,3 +86,8 @@ cells AS (SELECT CAST(generate_subscripts(f, 1) - 1 AS INTEGER) AS position, unn
 SELECT position, COUNT(*) AS n_present, COUNT(*) FILTER (WHERE value = '') AS n_empty,
        COUNT({number_sql('value')}) AS n_numbers
 FROM cells GROUP BY position"""
+
+EXPORT_DAY_RUNTIME_TOTALS_SQL = f"""WITH {LINES_CTE}
+SELECT TRY_CAST(regexp_extract(file_name, '(?:^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE) AS export_day,
+       COUNT(*) AS n_valid, SUM(runtime) AS total_runtime
+FROM reasons WHERE r_runtime = 'ok' GROUP BY 1"""
