@@ -47,10 +47,20 @@ def top_actors(lines: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "star", "n_movies")
 
 
-def approx_distinct_stars(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct stars among valid actor lines (HyperLogLog++, relative standard deviation ``rsd``)."""
+def approx_distinct_stars(lines: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct stars among valid actor lines.
+
+    By default the count is exact: a two-phase distinct in which every task
+    collapses its own stars before the shuffle, so the exchange carries at
+    most one row per star per task and the hot star costs one row. Name pools
+    grow far more slowly than lines, and this is cheaper than Spark's
+    HyperLogLog++ at the precision a 2% bound needs (2^16 registers per
+    buffer). Pass ``rsd`` to use the sketch instead when the number of
+    distinct keys itself is too large to shuffle.
+    """
     stars = valid_rows(lines, ACTOR_EMPLOYMENT)
-    return stars.agg(F.approx_count_distinct("key", rsd).cast("bigint").alias("n_stars"))
+    n = F.count_distinct("key") if rsd is None else F.approx_count_distinct("key", rsd)
+    return stars.agg(n.cast("bigint").alias("n_stars"))
 
 
 def approx_runtime_quantiles(lines: DataFrame, quantiles=QUANTILES, accuracy: int = 10000) -> DataFrame:
