@@ -155,6 +155,14 @@ def field_fill_profile(spark: SparkSession, folder: str) -> DataFrame:
     return line_profiles.field_fill_profile(film_lines(spark, folder))
 
 
+def late_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    return line_profiles.late_export_files(film_lines(spark, folder))
+
+
+def star_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return line_profiles.star_name_variants(film_lines(spark, folder))
+
+
 # The typed film catalogue.
 
 

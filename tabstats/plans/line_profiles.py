@@ -7,8 +7,10 @@ were exported twice, which ratings the rating report ignores.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabstats.functions import field_at, parse_number
 from tabstats.operators.cleaning import with_fields
@@ -160,3 +162,54 @@ def export_day_runtime_totals(lines: DataFrame) -> DataFrame:
     return rows.groupBy("export_day").agg(
         F.count(F.lit(1)).alias("n_valid"), F.sum("runtime").alias("total_runtime")
     )
+
+
+def late_export_files(lines: DataFrame) -> DataFrame:
+    """Export files that landed on a later day than their export day.
+
+    One row per such file: file_name, export_day, loaded_at, days_late (whole
+    calendar days between the export day and the landing day) and n_lines.
+    These are the files a per-day report must absorb after the day is past;
+    files without a dated folder are left out.
+    """
+    per_file = lines.groupBy("file_name").agg(
+        F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("n_lines")
+    )
+    day = export_day()
+    late = per_file.select(
+        "file_name",
+        day.alias("export_day"),
+        "loaded_at",
+        F.datediff(F.col("loaded_at").cast("date"), day).alias("days_late"),
+        "n_lines",
+    )
+    return late.where(F.col("days_late") > 0)
+
+
+@F.pandas_udf(T.StringType())
+def _name_key(names: pd.Series) -> pd.Series:
+    """Canonical form of a name: NFC-normalized after lower-casing and trimming spaces."""
+    return names.str.strip(" ").str.lower().str.normalize("NFC")
+
+
+def star_name_variants(lines: DataFrame) -> DataFrame:
+    """Stars written more than one way: raw spellings that share a canonical name.
+
+    The actor report compares stars as exact strings, so ``Émile`` composed
+    and decomposed, ``ann`` and ``Ann``, or ``Ann`` with a trailing space are
+    different actors there. This lists every canonical name (lower case,
+    spaces trimmed, Unicode NFC) with more than one raw spelling among the
+    valid actor lines: name_key, n_variants, n_lines.
+
+    Distinct spellings are far fewer than lines, so the spellings are counted
+    first (one row per spelling per task after partial aggregation) and the
+    Python helper runs once per spelling, not once per line.
+    """
+    spellings = valid_rows(lines, ACTOR_EMPLOYMENT).groupBy(F.col("key").alias("star")).agg(
+        F.count(F.lit(1)).alias("n_lines")
+    )
+    keyed = spellings.select(_name_key(F.col("star")).alias("name_key"), "n_lines")
+    grouped = keyed.groupBy("name_key").agg(
+        F.count(F.lit(1)).alias("n_variants"), F.sum("n_lines").alias("n_lines")
+    )
+    return grouped.where(F.col("n_variants") > 1)

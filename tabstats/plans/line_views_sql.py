@@ -91,3 +91,17 @@ EXPORT_DAY_RUNTIME_TOTALS_SQL = f"""WITH {LINES_CTE}
 SELECT TRY_CAST(regexp_extract(file_name, '(?:^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS DATE) AS export_day,
        COUNT(*) AS n_valid, SUM(runtime) AS total_runtime
 FROM reasons WHERE r_runtime = 'ok' GROUP BY 1"""
+
+LATE_EXPORT_FILES_SQL = """SELECT file_name, export_day, loaded_at,
+       CAST(date_diff('day', export_day, CAST(loaded_at AS DATE)) AS INTEGER) AS days_late, n_lines
+FROM (
+  SELECT file_name,
+         TRY_CAST(regexp_extract(file_name, '(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS export_day,
+         MAX(loaded_at) AS loaded_at, COUNT(*) AS n_lines
+  FROM film_lines GROUP BY file_name
+) WHERE date_diff('day', export_day, CAST(loaded_at AS DATE)) > 0"""
+
+STAR_NAME_VARIANTS_SQL = f"""WITH {LINES_CTE}
+SELECT nfc_normalize(lower(trim(star, ' '))) AS name_key, COUNT(DISTINCT star) AS n_variants, COUNT(*) AS n_lines
+FROM reasons WHERE r_actor = 'ok'
+GROUP BY 1 HAVING COUNT(DISTINCT star) > 1"""
