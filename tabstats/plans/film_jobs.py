@@ -119,10 +119,24 @@ REPORTS = (TOTAL_RUNTIME, AVERAGE_RUNTIME, ACTOR_EMPLOYMENT, RATING_AVERAGE_VOTE
 REPORTS_BY_NAME = {r.name: r for r in REPORTS}
 
 
-def valid_rows(lines: DataFrame, report: FilmReport) -> DataFrame:
-    """The lines a report counts, as (key, measure)."""
+def valid_rows(lines: DataFrame, report: FilmReport, extra: dict[str, Column] | None = None) -> DataFrame:
+    """The lines a report counts, as (key, measure) plus any ``extra`` columns.
+
+    ``extra`` maps output names to expressions over the input columns and
+    ``fields`` (the split line).
+
+    Each line yields a one-element array holding its (key, measure) when it
+    is valid, which a generator unpacks. The split and the number parse are
+    then evaluated once per line; a ``where`` followed by a ``select`` would
+    evaluate them in both, since Catalyst inlines the projected columns into
+    the pushed-down filter.
+    """
     parsed = with_fields(lines)
-    return parsed.where(report.valid()).select(report.key().alias("key"), report.measure().alias("measure"))
+    extra_cols = [c.alias(name) for name, c in (extra or {}).items()]
+    entry = F.when(
+        report.valid(), F.struct(report.key().alias("key"), report.measure().alias("measure"), *extra_cols)
+    )
+    return parsed.select(F.inline(F.filter(F.array(entry), lambda e: e.isNotNull())))
 
 
 def run_report(lines: DataFrame, report: FilmReport) -> DataFrame:
@@ -178,7 +192,7 @@ def film_report_totals(lines: DataFrame) -> DataFrame:
         F.when(r.valid(), F.struct(F.lit(r.name).alias("grp"), r.key().alias("key"), r.measure().alias("measure")))
         for r in groups
     ])
-    exploded = parsed.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")).select("e.*")
+    exploded = parsed.select(F.inline(F.filter(entries, lambda e: e.isNotNull())))
     return exploded.groupBy("grp", "key").agg(F.sum("measure").alias("total"), F.count(F.lit(1)).alias("n"))
 
 

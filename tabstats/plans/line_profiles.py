@@ -88,9 +88,8 @@ def approx_top_actors(lines: DataFrame, share: float = 0.01) -> DataFrame:
 
 def actor_distinct_titles(lines: DataFrame) -> DataFrame:
     """Per star: valid lines and distinct titles (field 0, exact text)."""
-    parsed = with_fields(lines).where(ACTOR_EMPLOYMENT.valid())
-    rows = parsed.select(ACTOR_EMPLOYMENT.key().alias("star"), field_at("fields", POSITION["title"]).alias("title"))
-    return rows.groupBy("star").agg(
+    rows = valid_rows(lines, ACTOR_EMPLOYMENT, {"title": field_at("fields", POSITION["title"])})
+    return rows.groupBy(F.col("key").alias("star")).agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_distinct("title").alias("n_titles")
     )
 
@@ -157,10 +156,9 @@ def export_day(file_name: str = "file_name"):
 
 def export_day_runtime_totals(lines: DataFrame) -> DataFrame:
     """Valid runtime lines and their total per export day; days without one are absent."""
-    parsed = with_fields(lines).where(TOTAL_RUNTIME.valid())
-    rows = parsed.select(export_day().alias("export_day"), TOTAL_RUNTIME.measure().alias("runtime"))
+    rows = valid_rows(lines, TOTAL_RUNTIME, {"export_day": export_day()})
     return rows.groupBy("export_day").agg(
-        F.count(F.lit(1)).alias("n_valid"), F.sum("runtime").alias("total_runtime")
+        F.count(F.lit(1)).alias("n_valid"), F.sum("measure").alias("total_runtime")
     )
 
 
