@@ -159,6 +159,10 @@ def late_export_files(spark: SparkSession, folder: str) -> DataFrame:
     return line_profiles.late_export_files(film_lines(spark, folder))
 
 
+def canonical_actor_employment(spark: SparkSession, folder: str) -> DataFrame:
+    return line_profiles.canonical_actor_employment(film_lines(spark, folder))
+
+
 def star_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return line_profiles.star_name_variants(film_lines(spark, folder))
 

@@ -190,6 +190,33 @@ def _name_key(names: pd.Series) -> pd.Series:
     return names.str.strip(" ").str.lower().str.normalize("NFC")
 
 
+def _spellings_by_name(lines: DataFrame) -> DataFrame:
+    """Valid actor lines per raw star spelling, keyed by the spelling's canonical name.
+
+    Spellings are counted first (one row per spelling per task after partial
+    aggregation), so the Python helper runs once per distinct spelling, not
+    once per line.
+    """
+    spellings = valid_rows(lines, ACTOR_EMPLOYMENT).groupBy(F.col("key").alias("star")).agg(
+        F.count(F.lit(1)).alias("n_lines")
+    )
+    return spellings.select("star", _name_key(F.col("star")).alias("name_key"), "n_lines")
+
+
+def canonical_actor_employment(lines: DataFrame) -> DataFrame:
+    """The actor report over canonical names: name_key, n_movies, n_spellings.
+
+    Lines are valid as in the actor report; stars are merged when they are
+    the same name up to case, surrounding spaces and Unicode composition.
+    Comparing it with the exact-string report shows how much that rule splits
+    one actor's films.
+    """
+    grouped = _spellings_by_name(lines).groupBy("name_key").agg(
+        F.sum("n_lines").alias("n_movies"), F.count(F.lit(1)).alias("n_spellings")
+    )
+    return grouped.where(F.col("name_key") != "")
+
+
 def star_name_variants(lines: DataFrame) -> DataFrame:
     """Stars written more than one way: raw spellings that share a canonical name.
 
@@ -198,16 +225,8 @@ def star_name_variants(lines: DataFrame) -> DataFrame:
     different actors there. This lists every canonical name (lower case,
     spaces trimmed, Unicode NFC) with more than one raw spelling among the
     valid actor lines: name_key, n_variants, n_lines.
-
-    Distinct spellings are far fewer than lines, so the spellings are counted
-    first (one row per spelling per task after partial aggregation) and the
-    Python helper runs once per spelling, not once per line.
     """
-    spellings = valid_rows(lines, ACTOR_EMPLOYMENT).groupBy(F.col("key").alias("star")).agg(
-        F.count(F.lit(1)).alias("n_lines")
-    )
-    keyed = spellings.select(_name_key(F.col("star")).alias("name_key"), "n_lines")
-    grouped = keyed.groupBy("name_key").agg(
+    grouped = _spellings_by_name(lines).groupBy("name_key").agg(
         F.count(F.lit(1)).alias("n_variants"), F.sum("n_lines").alias("n_lines")
     )
     return grouped.where(F.col("n_variants") > 1)

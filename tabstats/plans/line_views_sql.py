@@ -105,3 +105,8 @@ STAR_NAME_VARIANTS_SQL = f"""WITH {LINES_CTE}
 SELECT nfc_normalize(lower(trim(star, ' '))) AS name_key, COUNT(DISTINCT star) AS n_variants, COUNT(*) AS n_lines
 FROM reasons WHERE r_actor = 'ok'
 GROUP BY 1 HAVING COUNT(DISTINCT star) > 1"""
+
+CANONICAL_ACTOR_EMPLOYMENT_SQL = f"""WITH {LINES_CTE}
+SELECT nfc_normalize(lower(trim(star, ' '))) AS name_key, COUNT(*) AS n_movies, COUNT(DISTINCT star) AS n_spellings
+FROM reasons WHERE r_actor = 'ok'
+GROUP BY 1 HAVING nfc_normalize(lower(trim(star, ' '))) <> ''"""
