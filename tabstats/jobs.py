@@ -78,6 +78,8 @@ def write_all_reports(rows: DataFrame, output: str, single_file: bool = False) -
     existing = [t for t in targets.values() if hadoop_fs.exists(spark, t)]
     if existing:
         raise OutputExistsError(f"output folders already exist: {existing}")
+    if spark.sparkContext.getCheckpointDir() is None:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder; the reports are stored there once")
     stored = rows.checkpoint(eager=True)
     for name, target in targets.items():
         write_key_values(stored.where(stored.report == name), target, "key", "value", single_file=single_file)

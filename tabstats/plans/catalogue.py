@@ -106,6 +106,7 @@ def films_reports(films: DataFrame) -> DataFrame:
     votes = usable("votes")
     score = usable("score")
     genre_ok = F.col("genre").isNotNull() & (F.col("genre") != "")
+
     def entry(grp: str, key: Column, measure: Column, when: Column) -> Column:
         return F.when(when, F.struct(F.lit(grp).alias("grp"), key.alias("key"), measure.alias("measure")))
 
@@ -116,7 +117,7 @@ def films_reports(films: DataFrame) -> DataFrame:
         entry(RATING_AVERAGE_VOTES.name, F.col("rating"), votes, F.col("rating").isin(list(LISTED_RATINGS)) & votes.isNotNull()),
         entry(GENRE_AVERAGE_SCORE.name, F.col("genre"), score, genre_ok & score.isNotNull()),
     )
-    exploded = films.select(F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("e")).select("e.*")
+    exploded = films.select(F.inline(F.filter(entries, lambda e: e.isNotNull())))
     agg = exploded.groupBy("grp", "key").agg(F.sum("measure").alias("_sum"), F.count(F.lit(1)).alias("_n"))
     mean = F.col("_sum") / F.col("_n")
     grp = F.col("grp")
@@ -131,4 +132,4 @@ def films_reports(films: DataFrame) -> DataFrame:
         row(RATING_AVERAGE_VOTES.name, F.col("key"), mean, grp == RATING_AVERAGE_VOTES.name),
         row(GENRE_AVERAGE_SCORE.name, F.col("key"), mean, (grp == GENRE_AVERAGE_SCORE.name) & (F.col("_n") >= GENRE_AVERAGE_SCORE.min_count)),
     )
-    return agg.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("r")).select("r.*")
+    return agg.select(F.inline(F.filter(rows, lambda r: r.isNotNull())))

@@ -212,7 +212,7 @@ def film_report_rows(totals: DataFrame) -> DataFrame:
         row(RATING_AVERAGE_VOTES, mean, grp == RATING_AVERAGE_VOTES.name),
         row(GENRE_AVERAGE_SCORE, mean, (grp == GENRE_AVERAGE_SCORE.name) & (F.col("n") >= GENRE_AVERAGE_SCORE.min_count)),
     )
-    return totals.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("r")).select("r.*")
+    return totals.select(F.inline(F.filter(rows, lambda r: r.isNotNull())))
 
 
 def film_reports(lines: DataFrame) -> DataFrame:
@@ -223,7 +223,7 @@ def film_reports(lines: DataFrame) -> DataFrame:
 def _reasons(lines: DataFrame, keep: list[str]) -> DataFrame:
     parsed = with_fields(lines)
     per_job = F.array(*[F.struct(F.lit(r.name).alias("job"), r.reason().alias("reason")) for r in REPORTS])
-    return parsed.select(*keep, F.explode(per_job).alias("j")).select(*keep, "j.job", "j.reason")
+    return parsed.select(*keep, F.inline(per_job))
 
 
 def film_skip_report(lines: DataFrame) -> DataFrame:
