@@ -81,3 +81,20 @@ def test_csv_to_tsv_round_trip(spark, scratch_dir):
     assert b == "h1\th2\n1\t2\n"
     reread = spark.read.text(out).select("file_name").distinct().collect()
     assert sorted(r.file_name for r in reread) == ["d/a.csv", "d/b.csv"]
+
+
+def test_large_file_is_written_by_several_tasks_in_order(spark, scratch_dir):
+    rows = [("big.csv", i, f"line {i:05d}") for i in range(3000)] + [("small.csv", 0, "only")]
+    converted = spark.createDataFrame(rows, "file_name string, record_no bigint, tsv string").repartition(4)
+    out = os.path.join(scratch_dir, "tsv")
+    # Keep adaptive execution from merging the small test partitions into one,
+    # as it would not for a file of many advisory partition sizes.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_tsv_files(converted, out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(glob.glob(os.path.join(out, "file_name=big.csv", "part-*")))
+    assert len(parts) > 1
+    text = "".join(open(p, encoding="utf-8").read() for p in parts)
+    assert text == "".join(f"line {i:05d}\n" for i in range(3000))
