@@ -21,7 +21,8 @@ Jobs over a folder of TSV export files (``--input-format parquet`` reads a
 Jobs over a folder of CSV files:
 
 * ``csv_to_tsv``: one TSV file per input file, records in order.
-* ``csv_film_reports``: convert, then the five reports to ``<output>/<report>``.
+* ``csv_film_reports``: convert to TSV files under ``<output>/tsv``, then run
+  the five reports on those files, each to ``<output>/<report>``.
 * ``csv_quarantine``: records that cannot become a catalogue row, with their text.
 
 Streaming, over a landing folder that keeps receiving TSV files:
@@ -48,6 +49,9 @@ from tabstats.sources.reports import OutputExistsError, commit_new_folder, write
 from tabstats.sources.tables import save_table
 from tabstats.sources.text_files import scan_lines
 
+# Sub-folder of a CSV ingest's output that holds the converted TSV files.
+CONVERTED = "tsv"
+
 ALIASES = {
     "total": "total_runtime",
     "average": "average_runtime",
@@ -80,7 +84,7 @@ def write_all_reports(rows: DataFrame, output: str, single_file: bool = False) -
         raise OutputExistsError(f"output folders already exist: {existing}")
     if spark.sparkContext.getCheckpointDir() is None:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder; the reports are stored there once")
-    stored = rows.checkpoint(eager=True)
+    stored = film_jobs.as_report_text(rows).checkpoint(eager=True)
     for name, target in targets.items():
         write_key_values(stored.where(stored.report == name), target, "key", "value", single_file=single_file)
 
@@ -114,7 +118,12 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
     elif job == "csv_to_tsv":
         write_tsv_files(conversion.csv_to_tsv(scan_csv_records(spark, args.input)), args.output)
     elif job == "csv_film_reports":
-        write_all_reports(conversion.csv_film_reports(scan_csv_records(spark, args.input)), args.output, args.single_file)
+        converted_folder = f"{hadoop_fs.absolute(args.output).rstrip('/')}/{CONVERTED}"
+        if hadoop_fs.exists(spark, converted_folder):
+            raise OutputExistsError(f"output folder already exists: {converted_folder}")
+        write_tsv_files(conversion.csv_to_tsv(scan_csv_records(spark, args.input)), converted_folder)
+        lines = scan_lines(spark, converted_folder)
+        write_all_reports(film_jobs.film_reports(lines), args.output, args.single_file)
     elif job == "csv_quarantine":
         listed = conversion.csv_quarantine(scan_csv_records(spark, args.input))
         commit_new_folder(spark, args.output, lambda staging: listed.write.parquet(staging))

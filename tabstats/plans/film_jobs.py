@@ -215,6 +215,20 @@ def film_report_rows(totals: DataFrame) -> DataFrame:
     return totals.select(F.inline(F.filter(rows, lambda r: r.isNotNull())))
 
 
+def as_report_text(rows: DataFrame) -> DataFrame:
+    """``(report, key, value)`` rows with ``value`` as the text a report file holds.
+
+    Counting reports print whole numbers (``Ann<TAB>8``), the others Spark's
+    text form of a double (``total_runtime<TAB>700.5``), as the single
+    reports write them.
+    """
+    counts = [r.name for r in REPORTS if r.result == "count"]
+    value = F.when(F.col("report").isin(counts), F.col("value").cast("bigint").cast("string")).otherwise(
+        F.col("value").cast("string")
+    )
+    return rows.select("report", "key", value.alias("value"))
+
+
 def film_reports(lines: DataFrame) -> DataFrame:
     """All five reports from one scan and one shuffle, as ``(report, key, value)``."""
     return film_report_rows(film_report_totals(lines))

@@ -49,22 +49,22 @@ def scan_csv_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_tsv_files(converted: DataFrame, path: str, line_col: str = "tsv") -> None:
-    """Write the converted lines back as one folder per input file, its lines in ``record_no`` order.
-
-    Output layout is Spark's partitioned layout (``file_name=<escaped name>/part-*.txt``);
-    reading the folder back with Spark restores ``file_name``. Rows are
-    range-partitioned on ``(file_name, record_no)``, so a large input file is
-    written by several tasks in parallel, each a part file, and the part
-    files of one folder, concatenated in name order, give the file's lines in
-    order. Fails if ``path`` exists; the folder appears only once complete.
+    """Write one TSV file per input file, its lines in ``record_no`` order, each ended by LF.
+
+    Output layout is Spark's partitioned layout, one folder per input file
+    (``file_name=<escaped name>/part-*.txt``, a single part); reading the
+    folder back with Spark restores ``file_name``. Each input file is written
+    by one task, as it was read by one task. Fails if ``path`` exists; the
+    folder appears only once complete.
     """
     rows = (
         converted.where(F.col(line_col).isNotNull())
-        .select("file_name", "record_no", F.col(line_col).alias("value"))
-        .orderBy("file_name", "record_no")
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "record_no")
+        .select("file_name", F.col(line_col).alias("value"))
     )
 
     def write(staging: str) -> None:
-        rows.select("file_name", "value").write.partitionBy("file_name").text(staging)
+        rows.write.partitionBy("file_name").text(staging)
 
     commit_new_folder(converted.sparkSession, path, write)

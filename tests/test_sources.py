@@ -83,18 +83,22 @@ def test_csv_to_tsv_round_trip(spark, scratch_dir):
     assert sorted(r.file_name for r in reread) == ["d/a.csv", "d/b.csv"]
 
 
-def test_large_file_is_written_by_several_tasks_in_order(spark, scratch_dir):
-    rows = [("big.csv", i, f"line {i:05d}") for i in range(3000)] + [("small.csv", 0, "only")]
+def test_one_tsv_file_per_input_file_in_record_order(spark, scratch_dir):
+    rows = [("big.csv", i, f"line {i:05d}") for i in range(3000)] + [("small.csv", 0, "only"), ("small.csv", 1, None)]
     converted = spark.createDataFrame(rows, "file_name string, record_no bigint, tsv string").repartition(4)
     out = os.path.join(scratch_dir, "tsv")
-    # Keep adaptive execution from merging the small test partitions into one,
-    # as it would not for a file of many advisory partition sizes.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        write_tsv_files(converted, out)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    parts = sorted(glob.glob(os.path.join(out, "file_name=big.csv", "part-*")))
-    assert len(parts) > 1
-    text = "".join(open(p, encoding="utf-8").read() for p in parts)
-    assert text == "".join(f"line {i:05d}\n" for i in range(3000))
+    write_tsv_files(converted, out)
+    (big,) = glob.glob(os.path.join(out, "file_name=big.csv", "part-*"))
+    assert open(big, encoding="utf-8").read() == "".join(f"line {i:05d}\n" for i in range(3000))
+    (small,) = glob.glob(os.path.join(out, "file_name=small.csv", "part-*"))
+    assert open(small, encoding="utf-8").read() == "only\n"
+
+
+def test_every_line_break_ends_a_line(spark, scratch_dir):
+    # Made-up file mixing CR LF, LF and a lone CR, ending in CR LF.
+    data = "h\r\na\rb\n\r\nÉ\r\n".encode()
+    write_file(scratch_dir, "f.tsv", data, dt.datetime(2026, 1, 1))
+    got = [(r.line_offset, r.line) for r in scan_lines(spark, scratch_dir).orderBy("line_offset").collect()]
+    assert got == [(0, "h"), (3, "a"), (5, "b"), (7, ""), (9, "É")]
+    for offset, line in got:
+        assert data[offset:].startswith(line.encode())
