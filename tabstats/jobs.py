@@ -25,6 +25,12 @@ Jobs over a folder of CSV files:
   the five reports on those files, each to ``<output>/<report>``.
 * ``csv_quarantine``: records that cannot become a catalogue row, with their text.
 
+Jobs over a Parquet table of the typed catalogue (``films``), each stored as
+catalog table ``<output>`` and replaced whole on a rerun: ``distinct_films``,
+``films_reports``, ``star_average_score``, ``genre_rating_scores``,
+``yearly_film_stats``, ``director_film_counts``, ``company_gross_totals`` and
+the per-measure totals and means.
+
 Streaming, over a landing folder that keeps receiving TSV files:
 
 * ``stream_film_reports``: publish the five reports after every batch;
@@ -42,13 +48,29 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabstats.plans import conversion, film_jobs, line_views
+from tabstats.plans import catalogue, conversion, film_jobs, line_views
 from tabstats.sources import hadoop_fs
 from tabstats.sources.csv_files import scan_csv_records, write_tsv_files
 from tabstats.sources.reports import OutputExistsError, commit_new_folder, write_key_values
 from tabstats.sources.tables import save_table
 from tabstats.sources.text_files import scan_lines
 
+# Analyses of the typed catalogue; each reads a Parquet films table and is
+# stored as catalog table <output>.
+CATALOGUE_JOBS = (
+    "distinct_films",
+    "films_reports",
+    "films_total_votes",
+    "films_average_score",
+    "films_per_genre",
+    "films_mean_runtime_by_rating",
+    "star_average_score",
+    "genre_rating_scores",
+    "yearly_film_stats",
+    "director_film_counts",
+    "company_gross_totals",
+)
+
 # Sub-folder of a CSV ingest's output that holds the converted TSV files.
 CONVERTED = "tsv"
 
@@ -115,6 +137,9 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
         commit_new_folder(spark, args.output, lambda staging: rejected.write.parquet(staging))
     elif job == "films_from_lines":
         save_table(line_views.films_from_lines(read_lines(spark, args.input, args.input_format)), args.output)
+    elif job in CATALOGUE_JOBS:
+        films = spark.read.parquet(args.input)
+        save_table(getattr(catalogue, job)(films), args.output)
     elif job == "csv_to_tsv":
         write_tsv_files(conversion.csv_to_tsv(scan_csv_records(spark, args.input)), args.output)
     elif job == "csv_film_reports":
