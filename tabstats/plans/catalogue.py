@@ -117,7 +117,7 @@ def films_reports(films: DataFrame) -> DataFrame:
         entry(RATING_AVERAGE_VOTES.name, F.col("rating"), votes, F.col("rating").isin(list(LISTED_RATINGS)) & votes.isNotNull()),
         entry(GENRE_AVERAGE_SCORE.name, F.col("genre"), score, genre_ok & score.isNotNull()),
     )
-    exploded = films.select(F.inline(F.filter(entries, lambda e: e.isNotNull())))
+    exploded = films.select(F.inline(F.array_compact(entries)))
     agg = exploded.groupBy("grp", "key").agg(F.sum("measure").alias("_sum"), F.count(F.lit(1)).alias("_n"))
     mean = F.col("_sum") / F.col("_n")
     grp = F.col("grp")
@@ -132,4 +132,4 @@ def films_reports(films: DataFrame) -> DataFrame:
         row(RATING_AVERAGE_VOTES.name, F.col("key"), mean, grp == RATING_AVERAGE_VOTES.name),
         row(GENRE_AVERAGE_SCORE.name, F.col("key"), mean, (grp == GENRE_AVERAGE_SCORE.name) & (F.col("_n") >= GENRE_AVERAGE_SCORE.min_count)),
     )
-    return agg.select(F.inline(F.filter(rows, lambda r: r.isNotNull())))
+    return agg.select(F.inline(F.array_compact(rows)))

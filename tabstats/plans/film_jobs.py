@@ -136,7 +136,7 @@ def valid_rows(lines: DataFrame, report: FilmReport, extra: dict[str, Column] |
     entry = F.when(
         report.valid(), F.struct(report.key().alias("key"), report.measure().alias("measure"), *extra_cols)
     )
-    return parsed.select(F.inline(F.filter(F.array(entry), lambda e: e.isNotNull())))
+    return parsed.select(F.inline(F.array_compact(F.array(entry))))
 
 
 def run_report(lines: DataFrame, report: FilmReport) -> DataFrame:
@@ -192,7 +192,7 @@ def film_report_totals(lines: DataFrame) -> DataFrame:
         F.when(r.valid(), F.struct(F.lit(r.name).alias("grp"), r.key().alias("key"), r.measure().alias("measure")))
         for r in groups
     ])
-    exploded = parsed.select(F.inline(F.filter(entries, lambda e: e.isNotNull())))
+    exploded = parsed.select(F.inline(F.array_compact(entries)))
     return exploded.groupBy("grp", "key").agg(F.sum("measure").alias("total"), F.count(F.lit(1)).alias("n"))
 
 
@@ -212,7 +212,7 @@ def film_report_rows(totals: DataFrame) -> DataFrame:
         row(RATING_AVERAGE_VOTES, mean, grp == RATING_AVERAGE_VOTES.name),
         row(GENRE_AVERAGE_SCORE, mean, (grp == GENRE_AVERAGE_SCORE.name) & (F.col("n") >= GENRE_AVERAGE_SCORE.min_count)),
     )
-    return totals.select(F.inline(F.filter(rows, lambda r: r.isNotNull())))
+    return totals.select(F.inline(F.array_compact(rows)))
 
 
 def as_report_text(rows: DataFrame) -> DataFrame:
