@@ -81,6 +81,10 @@ def approx_top_actors(lines: DataFrame, share: float = 0.01) -> DataFrame:
     carries a tenth of all lines costs no more than any other.
     """
     counts = actor_employment(lines)
+    if lines.sparkSession.sparkContext.getCheckpointDir() is not None:
+        # The counts are read twice (for the total, then for the filter);
+        # storing them once keeps the input from being scanned twice.
+        counts = counts.checkpoint(eager=True)
     total = counts.agg(F.sum("n_movies"))
     heavy = counts.where(F.col("n_movies") >= F.lit(share) * total.scalar())
     return heavy.select("star", F.col("n_movies").alias("n_movies_est"))
