@@ -1,6 +1,6 @@
 """Readers and writers: folders of TSV and CSV files, key/value reports, tables."""
 
-from tabstats.sources.csv_files import scan_csv_records, write_tsv_files
+from tabstats.sources.csv_files import scan_csv, scan_csv_records, write_tsv_files
 from tabstats.sources.reports import write_key_values, write_lines
 from tabstats.sources.tables import read_table, save_table
 from tabstats.sources.text_files import scan_lines
@@ -8,6 +8,7 @@ from tabstats.sources.text_files import scan_lines
 __all__ = [
     "read_table",
     "save_table",
+    "scan_csv",
     "scan_csv_records",
     "scan_lines",
     "write_key_values",

@@ -34,6 +34,40 @@ def split_csv_records(text: Column) -> Column:
     return F.when(text == "", F.array().cast("array<string>")).otherwise(stripped)
 
 
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    header: bool = True,
+    multiline: bool = True,
+    line_sep: str | None = None,
+) -> DataFrame:
+    """Read quoted CSV files as one string column per cell, with Spark's CSV reader.
+
+    Cells may hold commas, doubled quotes and (with ``multiline``) line
+    breaks; nothing is trimmed or typed, and empty cells read as null. With
+    ``header`` the first record names the columns. Spark's reader makes every
+    record as wide as the first one, padding short records with nulls and
+    cutting long ones, so use it for rectangular files; ``scan_csv_records``
+    with ``csv_cells`` keeps ragged and broken records as they are. A
+    multi-line file is read by one task; pass ``multiline=False`` when no
+    cell holds a line break and large files can be split. Pass
+    ``line_sep="\r\n"`` for CR LF files whose cells hold a bare LF.
+    """
+    reader = (
+        spark.read.option("header", header)
+        .option("multiLine", multiline)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("mode", "PERMISSIVE")
+    )
+    if line_sep:
+        reader = reader.option("lineSep", line_sep)
+    return reader.csv(path)
+
+
 def scan_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """Read every CSV file under ``folder`` as raw records.
 

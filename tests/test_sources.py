@@ -102,3 +102,20 @@ def test_every_line_break_ends_a_line(spark, scratch_dir):
     assert got == [(0, "h"), (3, "a"), (5, "b"), (7, ""), (9, "É")]
     for offset, line in got:
         assert data[offset:].startswith(line.encode())
+
+
+def test_scan_csv_cells_match_record_parsing(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from tabstats.functions import csv_cells
+    from tabstats.sources import scan_csv
+
+    text = 'title,star,runtime\n"A, b",Ann,90\n"two\nlines","say ""hi""",\n plain , x ,95\n'
+    write_file(scratch_dir, "f.csv", text.encode(), dt.datetime(2026, 1, 1))
+    table = scan_csv(spark, scratch_dir)
+    assert table.columns == ["title", "star", "runtime"]
+    got = [tuple(r) for r in table.collect()]
+    assert got == [("A, b", "Ann", "90"), ("two\nlines", 'say "hi"', None), (" plain ", " x ", "95")]
+    records = scan_csv_records(spark, scratch_dir).where("record_no > 0").orderBy("record_no")
+    cells = [tuple(c or None for c in r.cells) for r in records.select(csv_cells(F.col("record")).alias("cells")).collect()]
+    assert cells == got
