@@ -33,9 +33,14 @@ the per-measure totals and means.
 
 Streaming, over a landing folder that keeps receiving TSV files:
 
-* ``stream_film_reports``: publish the five reports after every batch;
-  ``--checkpoint`` names the progress folder (default: under
-  ``spark.checkpoint.dir``).
+* ``stream_film_reports``: publish the five reports after every batch.
+* ``stream_actor_employment``, ``stream_export_day_totals``: publish the
+  per-star counts, or the runtime totals per export day, after every batch.
+* ``stream_quarantine``: append every rejected line to a Parquet folder.
+
+``--checkpoint`` names the progress folder; by default it is derived from the
+job and the output under ``spark.checkpoint.dir``, so rerunning the same
+command resumes. ``--available-now`` processes the files present and stops.
 
 Every output folder must not exist yet; it appears only once complete.
 """
@@ -43,8 +48,8 @@ Every output folder must not exist yet; it appears only once complete.
 from __future__ import annotations
 
 import argparse
+import hashlib
 import sys
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,6 +76,14 @@ CATALOGUE_JOBS = (
     "company_gross_totals",
 )
 
+# Streaming jobs and the functions that start them.
+STREAM_JOBS = {
+    "stream_film_reports": "start_film_reports_stream",
+    "stream_actor_employment": "start_actor_employment_stream",
+    "stream_export_day_totals": "start_export_day_totals_stream",
+    "stream_quarantine": "start_rejected_lines_stream",
+}
+
 # Sub-folder of a CSV ingest's output that holds the converted TSV files.
 CONVERTED = "tsv"
 
@@ -83,6 +96,16 @@ ALIASES = {
 }
 
 
+def stream_checkpoint(root: str, job: str, output: str) -> str:
+    """The progress folder of a stream: the same for every run of one job into one output.
+
+    A restart therefore resumes where the last run stopped instead of
+    starting over.
+    """
+    digest = hashlib.sha1(hadoop_fs.absolute(output).encode("utf-8")).hexdigest()[:16]
+    return f"{root.rstrip('/')}/streams/{job}-{digest}"
+
+
 def read_lines(spark: SparkSession, path: str, input_format: str) -> DataFrame:
     if input_format == "parquet":
         return spark.read.parquet(path)
@@ -120,6 +143,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
     parser.add_argument("--single-file", action="store_true", help="write each report as one part file")
     parser.add_argument("--checkpoint", help="progress folder of a stream")
     parser.add_argument("--files-per-batch", type=int, default=None)
+    parser.add_argument("--available-now", action="store_true", help="process the files present, then stop")
     args = parser.parse_args(argv)
     job = ALIASES.get(args.job, args.job)
     spark = spark or SparkSession.builder.appName(f"tabstats {job}").getOrCreate()
@@ -152,19 +176,27 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
     elif job == "csv_quarantine":
         listed = conversion.csv_quarantine(scan_csv_records(spark, args.input))
         commit_new_folder(spark, args.output, lambda staging: listed.write.parquet(staging))
-    elif job == "stream_film_reports":
-        from tabstats.streaming import start_film_reports_stream
+    elif job in STREAM_JOBS:
+        from tabstats import streaming
 
         checkpoint = args.checkpoint
         if checkpoint is None:
             root = spark.sparkContext.getCheckpointDir()
             if root is None:
                 parser.error("pass --checkpoint or set spark.checkpoint.dir to a shared folder")
-            checkpoint = f"{root}/stream-{uuid.uuid4().hex}"
-        query = start_film_reports_stream(
-            spark, args.input, args.output, checkpoint, max_files_per_trigger=args.files_per_batch
+            checkpoint = stream_checkpoint(root, job, args.output)
+        start = getattr(streaming, STREAM_JOBS[job])
+        query = start(
+            spark,
+            args.input,
+            args.output,
+            checkpoint,
+            max_files_per_trigger=args.files_per_batch,
+            available_now=args.available_now,
         )
         query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
     else:
         parser.error(f"unknown job {args.job!r}")
     return 0
