@@ -27,6 +27,15 @@ def parse_number(text: Column | str) -> Column:
     return F.regexp_extract(as_col(text), NUMBER_PATTERN, 1).try_cast("double")
 
 
+def is_number(text: Column | str) -> Column:
+    """True when ``parse_number`` would give a number (null for null text).
+
+    A plain pattern match: several times cheaper than extracting and
+    converting, for rules and counts that need only the yes or no.
+    """
+    return as_col(text).rlike(NUMBER_PATTERN)
+
+
 def parse_whole_number(text: Column | str) -> Column:
     """Text made only of digits (padding allowed) to ``int``; null otherwise or on overflow."""
     return F.regexp_extract(as_col(text), WHOLE_NUMBER_PATTERN, 1).try_cast("int")

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabstats.functions import field_at, parse_number
+from tabstats.functions import field_at, is_number, parse_number
 from tabstats.operators.cleaning import is_header, with_fields
 
 # The 15 catalogue fields in file order; a field's index is its position.
@@ -84,6 +84,12 @@ class FilmReport:
             return F.lit(True)
         return self.measure().isNotNull()
 
+    def measure_is_number(self) -> Column:
+        """The same test as ``measure_ok``, without computing the number."""
+        if self.measure_field is None:
+            return F.lit(True)
+        return F.coalesce(is_number(field_at("fields", self.measure_field)), F.lit(False))
+
     def valid(self) -> Column:
         return ~self.header() & self.width_ok() & self.key_ok() & self.measure_ok()
 
@@ -92,7 +98,7 @@ class FilmReport:
             F.when(self.header(), "header")
             .when(~self.width_ok(), "wrong_width")
             .when(~self.key_ok(), "bad_key")
-            .when(~self.measure_ok(), "bad_number")
+            .when(~self.measure_is_number(), "bad_number")
             .otherwise("ok")
         )
 

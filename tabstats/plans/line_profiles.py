@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabstats.functions import field_at, parse_number
+from tabstats.functions import field_at, is_number
 from tabstats.operators.cleaning import with_fields
 from tabstats.operators.numbering import with_row_numbers
 from tabstats.plans.film_jobs import (
@@ -148,7 +148,7 @@ def field_fill_profile(lines: DataFrame) -> DataFrame:
     return cells.groupBy(F.col("position").cast("int").alias("position")).agg(
         F.count(F.lit(1)).alias("n_present"),
         F.count(F.when(F.col("value") == "", 1)).alias("n_empty"),
-        F.count(parse_number(F.col("value"))).alias("n_numbers"),
+        F.count(F.when(is_number(F.col("value")), 1)).alias("n_numbers"),
     )
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tabstats.functions import csv_cells, is_finite, parse_number, parse_whole_number, split_fields, tsv_line
+from tabstats.functions import csv_cells, is_finite, is_number, parse_number, parse_whole_number, split_fields, tsv_line
 
 
 def _one(spark, expr, value, schema="s string"):
@@ -66,6 +66,15 @@ def test_parse_number_of_null_is_null(spark):
     assert _one(spark, parse_number, None) is None
 
 
+def test_is_number_agrees_with_parse_number(spark):
+    texts = ["6.7", " 95.0", "7.1 ", "\t3\t", "1.2e3", "1.5f", "2D", "+1", "-1", "0", "1.", ".5", "1e999",
+             "", "N/A", "NaN", "Infinity", "-Infinity", "7,1", "12,345", "95 min", "0x1p3", "1_000", "e5", ".", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    rows = df.select("s", is_number("s").alias("flag"), parse_number("s").alias("num")).collect()
+    for r in rows:
+        assert bool(r.flag) == (r.num is not None), r.s
+
+
 @pytest.mark.parametrize("text, value", [("1999", 1999), (" 2001 ", 2001), ("19.5", None), ("-3", None), ("", None), ("99999999999", None)])
 def test_parse_whole_number(spark, text, value):
     assert _one(spark, parse_whole_number, text) == value
