@@ -72,3 +72,31 @@ def test_no_python_in_report_plans(spark, name):
     df = getattr(catalog, name)(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+# The plan tests read a scale no test caches, so that the plans show the scan.
+PLAN_SCALE = "sf0.01"
+
+
+def test_combined_reports_scan_once_and_shuffle_once(spark):
+    lines = catalog.film_lines(spark, data_dir(PLAN_SCALE))
+    plan = _plan(film_jobs.film_reports(lines))
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("FileScan parquet") == 1
+    # Only the two columns the rules need are read.
+    assert "ReadSchema: struct<line_offset:bigint,line:string>" in plan
+
+
+def test_quarantine_needs_no_shuffle(spark):
+    plan = _plan(film_jobs.quarantine_rejected_lines(catalog.film_lines(spark, data_dir(PLAN_SCALE))))
+    assert "Exchange" not in plan
+
+
+def test_top_actors_uses_a_per_task_top_k(spark):
+    plan = _plan(catalog.top_actors(spark, data_dir(PLAN_SCALE)))
+    assert "TakeOrderedAndProject" in plan
+    assert "rangepartitioning" not in plan
