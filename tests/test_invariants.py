@@ -100,3 +100,14 @@ def test_top_actors_uses_a_per_task_top_k(spark):
     plan = _plan(catalog.top_actors(spark, data_dir(PLAN_SCALE)))
     assert "TakeOrderedAndProject" in plan
     assert "rangepartitioning" not in plan
+
+
+def test_hot_keys_are_combined_or_spread_before_the_shuffle(spark):
+    # The actor report combines per task: the exchange carries partial counts.
+    counts = _plan(catalog.actor_employment(spark, data_dir(PLAN_SCALE)))
+    assert "partial_count" in counts
+    # Distinct titles per star shuffle first on (star, title), so the star with
+    # a tenth of all lines is spread over partitions by title.
+    titles = _plan(catalog.actor_distinct_titles(spark, data_dir(PLAN_SCALE)))
+    exchanges = [line for line in titles.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("title" in line for line in exchanges)
