@@ -136,9 +136,15 @@ def write_all_reports(rows: DataFrame, output: str, single_file: bool = False) -
 
 def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tabstats.jobs", description="Film-catalogue reports on Spark.")
-    parser.add_argument("job")
-    parser.add_argument("input")
-    parser.add_argument("output")
+    names = (
+        [r.name for r in film_jobs.REPORTS]
+        + ["film_reports", "quarantine", "films_from_lines", "csv_to_tsv", "csv_film_reports", "csv_quarantine"]
+        + list(CATALOGUE_JOBS)
+        + list(STREAM_JOBS)
+    )
+    parser.add_argument("job", help="one of: " + ", ".join(names) + "; or " + ", ".join(ALIASES))
+    parser.add_argument("input", help="folder of TSV or CSV files, or a Parquet table")
+    parser.add_argument("output", help="output folder (must not exist), or table name for table jobs")
     parser.add_argument("--input-format", choices=["lines", "parquet"], default="lines")
     parser.add_argument("--single-file", action="store_true", help="write each report as one part file")
     parser.add_argument("--checkpoint", help="progress folder of a stream")
