@@ -119,3 +119,13 @@ def test_scan_csv_cells_match_record_parsing(spark, scratch_dir):
     records = scan_csv_records(spark, scratch_dir).where("record_no > 0").orderBy("record_no")
     cells = [tuple(c or None for c in r.cells) for r in records.select(csv_cells(F.col("record")).alias("cells")).collect()]
     assert cells == got
+
+
+def test_scan_csv_crlf_records_with_a_bare_lf_inside_a_cell(spark, scratch_dir):
+    from tabstats.sources import scan_csv
+
+    # Made-up CR LF file whose first line break is a bare LF inside quotes.
+    text = 'title,star\r\n"two\nlines",Ann\r\nplain,Bob\r\n'
+    write_file(scratch_dir, "f.csv", text.encode(), dt.datetime(2026, 1, 1))
+    got = [tuple(r) for r in scan_csv(spark, scratch_dir, line_sep="\r\n").collect()]
+    assert got == [("two\nlines", "Ann"), ("plain", "Bob")]
