@@ -46,13 +46,15 @@ def find(sequence: dict[str, np.ndarray], values: np.ndarray) -> np.ndarray:
     high, low = high[open_].astype(np.int64), values[open_] & np.uint64((1 << width) - 1)
     last = _gap(sequence, high) - high
     at = np.where(high > 0, _gap(sequence, np.maximum(high - 1, 0)) + 1 - high, 0)
+    # The values with equal high bits ascend by their low bits: halve the range until it is empty.
     while (left := at < last).any():
         open_, low, last, at = open_[left], low[left], last[left], at[left]
-        place = at * width
+        middle = (at + last) >> 1
+        place = middle * width
         word, shift = place >> 6, (place & 63).astype(np.uint64)
         here = sequence["low"][word] >> shift | np.where(shift > 0, sequence["low"][word + 1] << (np.uint64(64) - np.maximum(shift, _ONE)), np.uint64(0))
         here &= np.uint64((1 << width) - 1)
         hit = here == low
-        found[open_[hit]] = at[hit]
-        at = np.where(hit | (here > low), last, at + 1)
+        found[open_[hit]] = middle[hit]
+        at, last = np.where(here < low, middle + 1, at), np.where(hit, at, np.where(here > low, middle, last))
     return found
