@@ -11,6 +11,7 @@ windows agree on both are compared there, each with the first of them.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -75,6 +76,15 @@ def compact_windows(values: np.ndarray, text: np.ndarray, width: int) -> tuple[n
     return centres, first, last
 
 
+def _apart(values: np.ndarray, text: np.ndarray, places: np.ndarray, distance: int) -> np.ndarray:
+    """Which places to keep so that one shingle, met again and again in a row, counts once for each ``distance``."""
+    if not len(places):
+        return np.zeros(0, bool)
+    new = np.concatenate([[True], (values[1:] != values[:-1]) | (text[1:] != text[:-1])])
+    turn = (places - places[new][np.cumsum(new) - 1]) // distance
+    return new | np.concatenate([[True], turn[1:] != turn[:-1]])
+
+
 def _windows(texts: list[str | None], width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """For each hash function and side: keys, text numbers, words of the least shingles, and their surroundings."""
     hashes, text, word = shingles_of(texts)
@@ -82,6 +92,8 @@ def _windows(texts: list[str | None], width: int) -> Iterator[tuple[np.ndarray,
     aside = (width - 1) // 2
     for function in range(FUNCTIONS):
         centres, first, last = compact_windows(mixed(hashes, function), text, width)
+        apart = _apart(hashes[centres], text[centres], centres, width // 2)
+        centres, first, last = centres[apart], first[apart], last[apart]
         first, last = np.maximum(first, centres - width + 1), np.minimum(last, centres + width - 1)
         for side in (-aside, aside):
             there = (centres + side >= first) & (centres + side <= last)
@@ -124,23 +136,29 @@ def _repeated_keys(docs: DataFrame, width: int, folder: str) -> int:
     return shards if keys.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard").applyInArrow(write, "shard bigint").count() else 0
 
 
-def common_part(own: np.ndarray, other: np.ndarray, at: int, at_other: int, most_apart: int) -> tuple[int, int, float]:
+def common_part(own: list[int], other: list[int], at: int, at_other: int, most_apart: int) -> tuple[int, int, float]:
     """The part of ``own`` around ``at`` that ``other`` shares, and the similarity of both parts' shingle sets.
 
     The part ends where more than ``most_apart`` shingles in a row are not shared.
     """
 
-    def reach(found: np.ndarray, centre: int) -> tuple[int, int]:
-        hits = np.flatnonzero(found)
-        breaks = np.flatnonzero(np.diff(hits) > most_apart + 1)
-        here = np.searchsorted(hits, centre)
-        left = breaks[breaks < here]
-        right = breaks[breaks >= here]
-        return int(hits[left[-1] + 1 if len(left) else 0]), int(hits[right[0] if len(right) else -1])
-
-    first, last = reach(np.isin(own, other), at)
-    start, end = reach(np.isin(other, own), at_other)
-    a, b = set(own[first : last + 1].tolist()), set(other[start : end + 1].tolist())
+    def reach(values: list[int], known: set[int], centre: int) -> tuple[int, int]:
+        first = last = centre
+        for i in range(centre - 1, -1, -1):
+            if values[i] in known:
+                first = i
+            elif first - i > most_apart:
+                break
+        for i in range(centre + 1, len(values)):
+            if values[i] in known:
+                last = i
+            elif i - last > most_apart:
+                break
+        return first, last
+
+    first, last = reach(own, set(other), at)
+    start, end = reach(other, set(own), at_other)
+    a, b = set(own[first : last + 1]), set(other[start : end + 1])
     return first, last, len(a & b) / len(a | b)
 
 
@@ -179,8 +197,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
                     yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(around, pa.binary())], names=["key", "doc_id", "at", "first", "shingles"])
 
     windows = stored(texts.mapInArrow(emit, WINDOW), "passage-windows")
-    earliest = windows.groupBy("key").agg(F.min(F.struct("doc_id", "at", "first", "shingles")).alias("e"))
-    earliest = earliest.select("key", *(F.col(f"e.{c}").alias(f"other_{c}") for c in ("doc_id", "at", "first", "shingles")))
+    earliest = windows.groupBy("key").agg(F.min(F.struct("doc_id", "at", "first", "shingles")).alias("e"), F.max("doc_id").alias("last_id"))
+    earliest = earliest.where("last_id != e.doc_id").select("key", *(F.col(f"e.{c}").alias(f"other_{c}") for c in ("doc_id", "at", "first", "shingles")))
+    # Read back from storage, the join can split a passage that very many documents hold.
+    earliest = stored(earliest, "earliest-passages")
 
     def compare(at: pa.Array, first: pa.Array, own: pa.Array, at_other: pa.Array, first_other: pa.Array, other: pa.Array) -> pa.Array:
         rows, seen = [], {}
@@ -190,7 +210,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
                 continue
             key = (mine, its, a - f, b - g)
             if key not in seen:
-                seen[key] = common_part(np.frombuffer(mine, "<u2"), np.frombuffer(its, "<u2"), a - f, b - g, 2 * SHINGLE)
+                seen[key] = common_part(array("H", mine).tolist(), array("H", its).tolist(), a - f, b - g, 2 * SHINGLE)
             start, end, alike = seen[key]
             rows.append((f + start, f + end, alike))
         starts, ends, alike = zip(*rows) if rows else ((), (), ())
