@@ -24,7 +24,7 @@ from tabstats.llm.storage import load_arrays, save_arrays, shared_folder, stored
 from tabstats.llm.words import mixed, word_hashes
 
 #: Words of a shingle, hash functions, and characters of text that are worked on at a time.
-SHINGLE, FUNCTIONS, BLOCK = 5, 2, 2_000_000
+SHINGLE, FUNCTIONS, BLOCK = 5, 2, 500_000
 #: Keys of an index shard, on average.
 SHARD_KEYS = 1 << 20
 WINDOW = "key bigint, doc_id bigint, at bigint, first bigint, shingles binary"
