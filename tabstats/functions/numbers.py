@@ -3,7 +3,8 @@
 A number is text that, once characters up to U+0020 are trimmed from both
 ends (Java's ``String.trim``), is an optionally signed decimal with an optional
 exponent and an optional ``f``, ``F``, ``d`` or ``D`` suffix. ``NaN``,
-``Infinity``, hexadecimal floats, grouping commas and units are not numbers.
+``Infinity``, hexadecimal floats, grouping commas and units are not numbers,
+nor is text too large for a double, such as ``1e999``.
 """
 
 from __future__ import annotations
@@ -15,11 +16,14 @@ from tabstats.functions._util import as_col
 
 # Group 1 is the signed decimal without padding or type suffix.
 NUMBER_PATTERN = (
-    r"^[\x00-\x20]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[fFdD]?[\x00-\x20]*$"
+    r"^[\x00-\x20]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[fFdD]?[\x00-\x20]*\z"
 )
 
+# Only numbers that hold this can be too large for a double.
+_PERHAPS_TOO_LARGE = r"[eE]\+?[0-9]{3}|[0-9]{200}"
+
 # Group 1 is a run of digits with only padding around it.
-WHOLE_NUMBER_PATTERN = r"^[\x00-\x20]*([0-9]+)[\x00-\x20]*$"
+WHOLE_NUMBER_PATTERN = r"^[\x00-\x20]*([0-9]+)[\x00-\x20]*\z"
 
 
 def parse_number(text: Column | str) -> Column:
@@ -31,16 +35,20 @@ def parse_number(text: Column | str) -> Column:
     digits first.
     """
     text = as_col(text)
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & is_finite(value), value)
 
 
 def is_number(text: Column | str) -> Column:
     """True when ``parse_number`` would give a number (null for null text).
 
-    A plain pattern match: several times cheaper than extracting and
-    converting, for rules and counts that need only the yes or no.
+    A pattern match, several times cheaper than converting, for rules and
+    counts that need only the yes or no. Only a number that may be too large
+    is converted.
     """
-    return as_col(text).rlike(NUMBER_PATTERN)
+    text = as_col(text)
+    fits = ~text.rlike(_PERHAPS_TOO_LARGE) | is_finite(text.try_cast("double"))
+    return text.rlike(NUMBER_PATTERN) & fits
 
 
 def parse_whole_number(text: Column | str) -> Column:

@@ -1,9 +1,9 @@
 """Command-line entry: ``<job> <input> <output>``.
 
-Run with ``spark-submit -m``-style launchers or plain Python::
+Run with ``run_job.py`` beside the package, or ``python -m tabstats.jobs``::
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/ckpt \\
-        tabstats/jobs.py genre_average_score /data/exports /reports/genres
+    spark-submit --py-files tabstats.zip \\
+        run_job.py genre_average_score /data/exports /reports/genres
 
 Jobs over a folder of TSV export files (``--input-format parquet`` reads a
 ``film_lines``-shaped Parquet table instead):
@@ -116,22 +116,26 @@ def write_report(df: DataFrame, report: film_jobs.FilmReport, path: str, single_
     write_key_values(df, path, report.key_col, report.value_col, single_file=single_file)
 
 
+def new_report_folders(spark: SparkSession, output: str, *others: str) -> dict[str, str]:
+    """The folder of each report under ``output``; raises if one of them, or of ``others`` there, exists."""
+    root = hadoop_fs.absolute(output).rstrip("/")
+    targets = {r.name: f"{root}/{r.name}" for r in film_jobs.REPORTS}
+    existing = [t for t in (*targets.values(), *(f"{root}/{o}" for o in others)) if hadoop_fs.exists(spark, t)]
+    if existing:
+        raise OutputExistsError(f"output folders already exist: {existing}")
+    return targets
+
+
 def write_all_reports(rows: DataFrame, output: str, single_file: bool = False) -> None:
     """Write the ``(report, key, value)`` rows as one key/value folder per report under ``output``.
 
-    The rows are checkpointed once, so the five writes read a stored result
-    instead of recomputing the scan.
+    The rows are kept once computed, so the five writes don't repeat the scan.
     """
-    spark = rows.sparkSession
-    targets = {r.name: f"{hadoop_fs.absolute(output).rstrip('/')}/{r.name}" for r in film_jobs.REPORTS}
-    existing = [t for t in targets.values() if hadoop_fs.exists(spark, t)]
-    if existing:
-        raise OutputExistsError(f"output folders already exist: {existing}")
-    if spark.sparkContext.getCheckpointDir() is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder; the reports are stored there once")
-    stored = film_jobs.as_report_text(rows).checkpoint(eager=True)
+    targets = new_report_folders(rows.sparkSession, output)
+    stored = film_jobs.as_report_text(rows).persist()
     for name, target in targets.items():
         write_key_values(stored.where(stored.report == name), target, "key", "value", single_file=single_file)
+    stored.unpersist()
 
 
 def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -149,6 +153,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
     parser.add_argument("--single-file", action="store_true", help="write each report as one part file")
     parser.add_argument("--checkpoint", help="progress folder of a stream")
     parser.add_argument("--files-per-batch", type=int, default=None)
+    parser.add_argument("--max-file-age", help="leave out files this much older than the newest, such as 30d")
     parser.add_argument("--available-now", action="store_true", help="process the files present, then stop")
     args = parser.parse_args(argv)
     job = ALIASES.get(args.job, args.job)
@@ -173,9 +178,8 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
     elif job == "csv_to_tsv":
         write_tsv_files(conversion.csv_to_tsv(scan_csv_records(spark, args.input)), args.output)
     elif job == "csv_film_reports":
+        new_report_folders(spark, args.output, CONVERTED)
         converted_folder = f"{hadoop_fs.absolute(args.output).rstrip('/')}/{CONVERTED}"
-        if hadoop_fs.exists(spark, converted_folder):
-            raise OutputExistsError(f"output folder already exists: {converted_folder}")
         write_tsv_files(conversion.csv_to_tsv(scan_csv_records(spark, args.input)), converted_folder)
         lines = scan_lines(spark, converted_folder)
         write_all_reports(film_jobs.film_reports(lines), args.output, args.single_file)
@@ -199,6 +203,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
             checkpoint,
             max_files_per_trigger=args.files_per_batch,
             available_now=args.available_now,
+            **({"max_file_age": args.max_file_age} if args.max_file_age else {}),
         )
         query.awaitTermination()
         if query.exception() is not None:

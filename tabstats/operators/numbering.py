@@ -20,10 +20,9 @@ def with_row_numbers(df: DataFrame, order_by: list[str], out: str = "row_no") ->
     """Add ``out`` = 1, 2, 3, ... following ``order_by`` (ties in an arbitrary but fixed order).
 
     The ordered rows are read twice, once to count each partition and once
-    to number it. When the session has a checkpoint folder, they are stored
-    there once (a reliable checkpoint, so a lost executor costs a re-read,
-    not a recomputation) and both reads use the stored copy; otherwise the
-    ordering is computed for each read.
+    to number it, and both reads must see the same partitions. They are stored
+    once: in the session's checkpoint folder if it has one (a lost executor then
+    costs a re-read, not a recomputation), else in the executors' memory and disks.
     """
     # An explicit partition count keeps adaptive execution from coalescing
     # this shuffle, so both readers of it see the same partitions.
@@ -37,6 +36,8 @@ def with_row_numbers(df: DataFrame, order_by: list[str], out: str = "row_no") ->
     )
     if df.sparkSession.sparkContext.getCheckpointDir() is not None:
         ordered = ordered.checkpoint(eager=True)
+    else:
+        ordered = ordered.persist()
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select("_part", (F.sum("_size").over(before) - F.col("_size")).alias("_start"))

@@ -93,11 +93,11 @@ def company_gross_totals(films: DataFrame) -> DataFrame:
 def distinct_films(films: DataFrame) -> DataFrame:
     """The catalogue with exact repeated rows removed: one row per film_id.
 
-    Rows that share a film_id are copies of each other, so deduplicating on
-    the id alone is exact and shuffles by one narrow key. Spark's
+    Rows that share a film_id are copies of each other, so comparing all
+    columns is exact; it is planned as a hash aggregate, without a sort. Spark's
     deduplication treats null as equal to null and NaN as equal to NaN.
     """
-    return films.dropDuplicates(["film_id"]).select(*FILM_COLUMNS)
+    return films.select(*FILM_COLUMNS).dropDuplicates()
 
 
 def films_reports(films: DataFrame) -> DataFrame:

@@ -101,7 +101,10 @@ def actor_distinct_titles(lines: DataFrame) -> DataFrame:
 def runtime_histogram(lines: DataFrame, width: float = 10.0) -> DataFrame:
     """Valid runtimes per bucket ``[bucket_start, bucket_start + width)``."""
     runtimes = valid_rows(lines, TOTAL_RUNTIME)
-    bucket = (F.floor(F.col("measure") / width) * width).cast("double")
+    # floor() gives a 64-bit integer. Beyond 2^53 neighbouring doubles lie further
+    # apart than most widths, so a larger measure starts its own bucket.
+    turn = F.col("measure") / width
+    bucket = F.when(F.abs(turn) < 2.0**53, F.floor(turn) * width).otherwise(F.col("measure")).cast("double")
     return runtimes.groupBy(bucket.alias("bucket_start")).agg(F.count(F.lit(1)).alias("n_lines"))
 
 
@@ -127,6 +130,8 @@ def file_quality_report(lines: DataFrame) -> DataFrame:
 def repeated_film_lines(lines: DataFrame) -> DataFrame:
     """Line texts found in more than one row, with copies and files; empty and header texts left out."""
     films = lines.where((F.col("line") != "") & (F.col("line") != HEADER_TEXT))
+    # Dealt out by line once, both counts follow without moving the text again.
+    films = films.select("line", "file_name").repartition("line")
     counted = films.groupBy("line").agg(
         F.count(F.lit(1)).alias("n_copies"), F.count_distinct("file_name").alias("n_files")
     )

@@ -2,8 +2,9 @@
 
 Records are found with a quote-aware pattern: a line break inside a quoted
 cell does not end the record. A quote opens a quoted cell only at the start of
-a cell, as in the usual CSV dialect; an unclosed quote runs to the end of its
-line, so one broken record cannot swallow the rest of the file.
+a cell, and closes it only before a comma, a line end or the end of the text.
+A cell whose quote is not closed that way ends with its line, so a broken record
+cannot swallow the next one.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from tabstats.sources.text_files import scan_whole_files
 
 # One record: cells separated by commas, then a line end or the end of the text.
 _RECORD = (
-    r'\G(?:"[^"]*+(?:""[^"]*+)*+"[^,\r\n]*+|[^,\r\n]*+)'
-    r'(?:,(?:"[^"]*+(?:""[^"]*+)*+"[^,\r\n]*+|[^,\r\n]*+))*+'
-    r"(?:\r\n|\n|\r|$)"
+    r'\G(?:"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n]|\z)|[^,\r\n]*+)'
+    r'(?:,(?:"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n]|\z)|[^,\r\n]*+))*+'
+    r"(?:\r\n|\n|\r|\z)"
 )
 
 
@@ -30,7 +31,7 @@ def split_csv_records(text: Column) -> Column:
     """
     matches = F.regexp_extract_all(text, F.lit(_RECORD), 0)
     records = F.slice(matches, 1, F.greatest(F.size(matches) - 1, F.lit(0)))
-    stripped = F.transform(records, lambda r: F.regexp_replace(r, r"(?:\r\n|\n|\r)$", ""))
+    stripped = F.transform(records, lambda r: F.regexp_replace(r, r"(?:\r\n|\n|\r)\z", ""))
     return F.when(text == "", F.array().cast("array<string>")).otherwise(stripped)
 
 
