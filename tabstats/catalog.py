@@ -1,7 +1,7 @@
 """One entry point per analysis, reading the standard tables from a folder.
 
 Each function takes a SparkSession and a folder holding the tables as
-``<name>.parquet`` (``film_lines``, ``film_csv``, ``films``) and returns the
+``<name>.parquet`` (``film_lines``, ``film_csv``, ``film_exports``, ``films``) and returns the
 analysis as a DataFrame; nothing is collected. The DataFrame-level functions
 in ``tabstats.plans`` do the work and accept any table of the same shape.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabstats.plans import catalogue, conversion, film_jobs, line_profiles, line_views
+from tabstats.plans import catalogue, conversion, exports, film_jobs, line_profiles, line_views
 from tabstats.sources.tables import read_table
 
 
@@ -22,6 +22,10 @@ def film_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "film_csv")
 
 
+def film_exports(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "film_exports")
+
+
 def films(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "films")
 
@@ -214,6 +218,33 @@ def company_gross_totals(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.company_gross_totals(films(spark, folder))
 
 
+def genre_top_films(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.genre_top_films(films(spark, folder))
+
+
+def release_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return catalogue.release_calendar(films(spark, folder))
+
+
+# Export files as deliveries, and the reports over time.
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.redelivered_files(film_exports(spark, folder))
+
+
+def csv_lines_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.csv_lines_agreement(film_csv(spark, folder), film_exports(spark, folder))
+
+
+def conversion_differences(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.conversion_differences(film_csv(spark, folder), film_exports(spark, folder))
+
+
+def report_history(spark: SparkSession, folder: str) -> DataFrame:
+    return exports.report_history(film_lines(spark, folder))
+
+
 # The original CSV records.
 
 

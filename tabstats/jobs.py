@@ -5,7 +5,7 @@ Run with ``run_job.py`` beside the package, or ``python -m tabstats.jobs``::
     spark-submit --py-files tabstats.zip \\
         run_job.py genre_average_score /data/exports /reports/genres
 
-Jobs over a folder of TSV export files (``--input-format parquet`` reads a
+Jobs over TSV export files: a folder, one file or a path pattern (``--input-format parquet`` reads a
 ``film_lines``-shaped Parquet table instead):
 
 * ``total_runtime`` (alias ``total``), ``average_runtime`` (``average``),
@@ -58,7 +58,7 @@ from tabstats.sources import hadoop_fs
 from tabstats.sources.csv_files import scan_csv_records, write_tsv_files
 from tabstats.sources.reports import OutputExistsError, commit_new_folder, write_key_values
 from tabstats.sources.tables import save_table
-from tabstats.sources.text_files import scan_lines
+from tabstats.sources.text_files import scan_lines, scan_report_lines
 
 # Analyses of the typed catalogue; each reads a Parquet films table and is
 # stored as catalog table <output>.
@@ -106,10 +106,10 @@ def stream_checkpoint(root: str, job: str, output: str) -> str:
     return f"{root.rstrip('/')}/streams/{job}-{digest}"
 
 
-def read_lines(spark: SparkSession, path: str, input_format: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, input_format: str, offsets: bool = False) -> DataFrame:
     if input_format == "parquet":
         return spark.read.parquet(path)
-    return scan_lines(spark, path)
+    return scan_lines(spark, path) if offsets else scan_report_lines(spark, path)
 
 
 def write_report(df: DataFrame, report: film_jobs.FilmReport, path: str, single_file: bool = False) -> None:
@@ -147,7 +147,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
         + list(STREAM_JOBS)
     )
     parser.add_argument("job", help="one of: " + ", ".join(names) + "; or " + ", ".join(ALIASES))
-    parser.add_argument("input", help="folder of TSV or CSV files, or a Parquet table")
+    parser.add_argument("input", help="TSV or CSV files (a folder, one file or a pattern), or a Parquet table")
     parser.add_argument("output", help="output folder (must not exist), or table name for table jobs")
     parser.add_argument("--input-format", choices=["lines", "parquet"], default="lines")
     parser.add_argument("--single-file", action="store_true", help="write each report as one part file")
@@ -167,11 +167,11 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
         lines = read_lines(spark, args.input, args.input_format)
         write_all_reports(film_jobs.film_reports(lines), args.output, args.single_file)
     elif job == "quarantine":
-        lines = read_lines(spark, args.input, args.input_format)
+        lines = read_lines(spark, args.input, args.input_format, offsets=True)
         rejected = film_jobs.quarantine_rejected_lines(lines)
         commit_new_folder(spark, args.output, lambda staging: rejected.write.parquet(staging))
     elif job == "films_from_lines":
-        save_table(line_views.films_from_lines(read_lines(spark, args.input, args.input_format)), args.output)
+        save_table(line_views.films_from_lines(read_lines(spark, args.input, args.input_format, offsets=True)), args.output)
     elif job in CATALOGUE_JOBS:
         films = spark.read.parquet(args.input)
         save_table(getattr(catalogue, job)(films), args.output)
@@ -181,7 +181,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
         new_report_folders(spark, args.output, CONVERTED)
         converted_folder = f"{hadoop_fs.absolute(args.output).rstrip('/')}/{CONVERTED}"
         write_tsv_files(conversion.csv_to_tsv(scan_csv_records(spark, args.input)), converted_folder)
-        lines = scan_lines(spark, converted_folder)
+        lines = scan_report_lines(spark, converted_folder)
         write_all_reports(film_jobs.film_reports(lines), args.output, args.single_file)
     elif job == "csv_quarantine":
         listed = conversion.csv_quarantine(scan_csv_records(spark, args.input))

@@ -8,7 +8,7 @@ count again unless a query says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabstats.functions import is_finite
@@ -133,3 +133,45 @@ def films_reports(films: DataFrame) -> DataFrame:
         row(GENRE_AVERAGE_SCORE.name, F.col("key"), mean, (grp == GENRE_AVERAGE_SCORE.name) & (F.col("_n") >= GENRE_AVERAGE_SCORE.min_count)),
     )
     return agg.select(F.inline(F.array_compact(rows)))
+
+
+def genre_top_films(films: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` best-scored films of each genre, more votes and then the smaller film_id first among equals.
+
+    Spark keeps the first ``n`` of a genre in each task before it shuffles them.
+    """
+    columns = ["genre", "film_id", "title", "score", "votes"]
+    rows = films.where((F.col("genre") != "") & is_finite("score")).select(*columns).dropDuplicates()
+    best_first = Window.partitionBy("genre").orderBy(F.desc("score"), usable("votes").desc_nulls_last(), "film_id")
+    ranked = rows.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= n)
+    return ranked.select("genre", "rank", "film_id", "title", "score", "votes")
+
+
+MONTHS = (
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+)
+# Month, day, year and country of text such as "March 5, 1983 (United States)".
+RELEASE_PATTERN = rf"^({'|'.join(MONTHS)}) ([0-9]{{1,2}}), ([0-9]{{4}}) \(([^()]+)\)\z"
+
+
+def release_calendar(films: DataFrame) -> DataFrame:
+    """Films and gross per month and country of release, both read from the release text.
+
+    Text of another form, or that names no possible date, counts under null for both.
+    """
+
+    def part(i: int) -> Column:
+        return F.regexp_extract("released", RELEASE_PATTERN, i)
+
+    month = F.array_position(F.array(*map(F.lit, MONTHS)), part(1))
+    rows = films.select("film_id", "released", "gross").dropDuplicates()
+    dated = rows.withColumn("day", F.concat_ws("-", part(3), month, part(2)).try_cast("date"))
+    keyed = dated.select(
+        F.trunc("day", "month").alias("release_month"),
+        F.when(F.col("day").isNotNull(), part(4)).alias("release_country"),
+        usable("gross").alias("gross"),
+    )
+    return keyed.groupBy("release_month", "release_country").agg(
+        F.count(F.lit(1)).alias("n_films"), F.sum("gross").alias("total_gross")
+    )

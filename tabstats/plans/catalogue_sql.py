@@ -49,3 +49,18 @@ UNION ALL
 SELECT 'genre_average_score', genre, SUM(score) / COUNT(score)
   FROM films WHERE genre IS NOT NULL AND genre <> '' AND isfinite(score)
   GROUP BY genre HAVING COUNT(*) >= 10"""
+
+GENRE_TOP_FILMS_SQL = """
+WITH f AS (SELECT DISTINCT film_id, title, genre, score, votes FROM films WHERE genre <> '' AND isfinite(score)),
+r AS (SELECT *, row_number() OVER (PARTITION BY genre ORDER BY score DESC,
+  CASE WHEN isfinite(votes) THEN votes END DESC NULLS LAST, film_id)::INT AS rank FROM f)
+SELECT genre, rank, film_id, title, score, votes FROM r WHERE rank <= 10"""
+
+RELEASE_CALENDAR_SQL = r"""
+WITH f AS (SELECT DISTINCT film_id, released, gross FROM films),
+d AS (SELECT gross, regexp_extract(released, '^(.*) \(([^()]+)\)$', 2) AS country,
+  CASE WHEN regexp_full_match(released, '[A-Z][a-z]{2,} [0-9]{1,2}, [0-9]{4} \([^()]+\)')
+    THEN try_strptime(regexp_extract(released, '^(.*) \(([^()]+)\)$', 1), '%B %d, %Y') END AS day FROM f)
+SELECT date_trunc('month', day)::DATE AS release_month, CASE WHEN day IS NOT NULL THEN country END AS release_country,
+  COUNT(*) AS n_films, SUM(gross) FILTER (WHERE isfinite(gross)) AS total_gross
+FROM d GROUP BY 1, 2"""

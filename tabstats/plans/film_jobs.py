@@ -184,9 +184,11 @@ def genre_average_score(lines: DataFrame) -> DataFrame:
     return run_report(lines, GENRE_AVERAGE_SCORE)
 
 
-def film_report_totals(lines: DataFrame) -> DataFrame:
+def film_report_totals(lines: DataFrame, *by: str) -> DataFrame:
     """Sum and count per (group, key) for all five reports, from one scan and one shuffle.
 
+    Columns of the lines named in ``by`` give separate totals for each of their values.
+
     Every line contributes up to four (group, key, measure) entries, one per
     distinct rule set (the two runtime reports share theirs). The result,
     ``(grp, key, total, n)``, is combinable: totals of disjoint inputs add up,
@@ -198,12 +200,12 @@ def film_report_totals(lines: DataFrame) -> DataFrame:
         F.when(r.valid(), F.struct(F.lit(r.name).alias("grp"), r.key().alias("key"), r.measure().alias("measure")))
         for r in groups
     ])
-    exploded = parsed.select(F.inline(F.array_compact(entries)))
-    return exploded.groupBy("grp", "key").agg(F.sum("measure").alias("total"), F.count(F.lit(1)).alias("n"))
+    exploded = parsed.select(*by, F.inline(F.array_compact(entries)))
+    return exploded.groupBy(*by, "grp", "key").agg(F.sum("measure").alias("total"), F.count(F.lit(1)).alias("n"))
 
 
-def film_report_rows(totals: DataFrame) -> DataFrame:
-    """Turn ``film_report_totals`` into the reports' ``(report, key, value)`` rows."""
+def film_report_rows(totals: DataFrame, *by: str) -> DataFrame:
+    """Turn ``film_report_totals`` into the reports' ``(report, key, value)`` rows, behind the columns ``by``."""
 
     def row(report: FilmReport, value: Column, when: Column) -> Column:
         key = F.lit(report.name) if report.key_field is None else F.col("key")
@@ -218,7 +220,7 @@ def film_report_rows(totals: DataFrame) -> DataFrame:
         row(RATING_AVERAGE_VOTES, mean, grp == RATING_AVERAGE_VOTES.name),
         row(GENRE_AVERAGE_SCORE, mean, (grp == GENRE_AVERAGE_SCORE.name) & (F.col("n") >= GENRE_AVERAGE_SCORE.min_count)),
     )
-    return totals.select(F.inline(F.array_compact(rows)))
+    return totals.select(*by, F.inline(F.array_compact(rows)))
 
 
 def as_report_text(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from tabstats.sources.csv_files import scan_csv, scan_csv_records, write_tsv_files
 from tabstats.sources.reports import write_key_values, write_lines
 from tabstats.sources.tables import read_table, save_table
-from tabstats.sources.text_files import scan_lines
+from tabstats.sources.text_files import scan_lines, scan_report_lines
 
 __all__ = [
     "read_table",
@@ -11,6 +11,7 @@ __all__ = [
     "scan_csv",
     "scan_csv_records",
     "scan_lines",
+    "scan_report_lines",
     "write_key_values",
     "write_lines",
     "write_tsv_files",

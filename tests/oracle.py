@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("film_lines", "film_csv", "films")
+TABLES = ("film_lines", "film_csv", "film_exports", "films")
 
 
 def data_dir(sf: str) -> str:

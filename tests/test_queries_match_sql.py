@@ -13,9 +13,9 @@ import pytest
 
 from oracle import assert_same, data_dir, duckdb_rows
 from tabstats import catalog
-from tabstats.plans import catalogue_sql, conversion_sql, film_jobs_sql, line_views_sql
+from tabstats.plans import catalogue_sql, conversion_sql, exports_sql, film_jobs_sql, line_views_sql
 
-SQL_MODULES = (film_jobs_sql, line_views_sql, catalogue_sql, conversion_sql)
+SQL_MODULES = (film_jobs_sql, line_views_sql, catalogue_sql, conversion_sql, exports_sql)
 
 # Analyses whose SQL constant shares their name.
 CHECKED = [
