@@ -10,7 +10,7 @@ import datetime as dt
 from fixtures import LINES_SCHEMA, lines_frame
 from oracle import data_dir
 from tabstats import catalog
-from tabstats.plans import exports, film_jobs
+from tabstats.plans import exports, film_jobs, line_views
 from tabstats.sources import scan_lines, scan_report_lines
 
 
@@ -113,3 +113,11 @@ def test_files_are_named_alike_however_given(spark, scratch_dir):
     assert names(f"{scratch_dir}/x/d1/films.tsv", scratch_dir) == {"x/d1/films.tsv"}
     assert names(f"{scratch_dir}/x/d?/films.tsv") == {"d1/films.tsv", "d2/films.tsv"}
     assert names(f"{scratch_dir}/x/d1/films.tsv") == {"films.tsv"}
+
+
+def test_row_filters_split_each_line_once(spark):
+    lines = catalog.film_lines(spark, data_dir("sf0.001"))
+    for rows in (line_views.non_empty_star_lines, line_views.listed_rating_lines, line_views.numeric_runtime_lines):
+        plan = rows(lines)._jdf.queryExecution().optimizedPlan().toString()
+        # Within one step Spark computes an expression once, however often it stands there.
+        assert sum("split(" in step for step in plan.splitlines()) == 1, plan
