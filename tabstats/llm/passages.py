@@ -76,15 +76,6 @@ def compact_windows(values: np.ndarray, text: np.ndarray, width: int) -> tuple[n
     return centres, first, last
 
 
-def _apart(values: np.ndarray, text: np.ndarray, places: np.ndarray, distance: int) -> np.ndarray:
-    """Which places to keep so that one shingle, met again and again in a row, counts once for each ``distance``."""
-    if not len(places):
-        return np.zeros(0, bool)
-    new = np.concatenate([[True], (values[1:] != values[:-1]) | (text[1:] != text[:-1])])
-    turn = (places - places[new][np.cumsum(new) - 1]) // distance
-    return new | np.concatenate([[True], turn[1:] != turn[:-1]])
-
-
 def _windows(texts: list[str | None], width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """For each hash function and side: keys, text numbers, words of the least shingles, and their surroundings."""
     hashes, text, word = shingles_of(texts)
@@ -92,8 +83,6 @@ def _windows(texts: list[str | None], width: int) -> Iterator[tuple[np.ndarray,
     aside = (width - 1) // 2
     for function in range(FUNCTIONS):
         centres, first, last = compact_windows(mixed(hashes, function), text, width)
-        apart = _apart(hashes[centres], text[centres], centres, width // 2)
-        centres, first, last = centres[apart], first[apart], last[apart]
         first, last = np.maximum(first, centres - width + 1), np.minimum(last, centres + width - 1)
         for side in (-aside, aside):
             there = (centres + side >= first) & (centres + side <= last)

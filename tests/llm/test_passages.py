@@ -75,3 +75,20 @@ def test_nothing_repeats(spark):
     assert repeated_passages(table).collect() == []
     assert repeated_passages(table.where("doc_id > 10")).collect() == []
     assert drop_repeated_passages(table).count() == 4
+
+
+def _found(spark, pairs: list[tuple[list[str], ...]]) -> list[bool]:
+    """For each group of texts, whether its last one has a passage of an earlier one."""
+    rows = [(1000 * i + n, " ".join(words), 1, "x") for n, texts in enumerate(pairs) for i, words in enumerate(texts)]
+    last = 1000 * (len(pairs[0]) - 1)
+    got = {r.doc_id for r in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    return [last + n in got for n in range(len(pairs))]
+
+
+def test_equal_passages_with_a_phrase_that_recurs_before_one(spark):
+    rng, pairs = random.Random(4), []
+    for _ in range(60):
+        phrase = _prose(rng, 20)
+        passage = phrase + _prose(rng, 30)
+        pairs.append((_prose(rng, 40) + passage + _prose(rng, 40), _prose(rng, 40) + phrase + passage + _prose(rng, 40)))
+    assert all(_found(spark, pairs))
