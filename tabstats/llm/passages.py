@@ -4,9 +4,10 @@ A passage is compared by its word shingles. Under a hash function, all long
 enough passages whose least shingle is the same one form a compact window: that
 shingle, and how far the passage may reach to either side before a lesser one
 comes. The windows are the nodes of the text's Cartesian tree that are wide
-enough, about two for each passage length of text. Equal passages have an equal
-least shingle, and an equal one some way before or behind it. Documents whose
-windows agree on both are compared there, each with the first of them.
+enough, about two for each passage length of text. A passage's key is its least
+shingles under two functions, wherever they stand in it, so inserted and deleted
+words leave it as it is. Documents with a key in common are compared there, each with
+the first of them.
 """
 
 from __future__ import annotations
@@ -23,11 +24,13 @@ from tabstats.llm import perfect_hash
 from tabstats.llm.storage import load_arrays, save_arrays, shared_folder, stored
 from tabstats.llm.words import mixed, word_hashes
 
-#: Words of a shingle, hash functions, and characters of text that are worked on at a time.
-SHINGLE, FUNCTIONS, BLOCK = 5, 2, 500_000
+#: Words of a shingle, and characters of text that are worked on at a time.
+SHINGLE, BLOCK = 5, 500_000
+#: Hash functions, and which two of them make a key.
+FUNCTIONS, PAIRS = 4, ((0, 1), (0, 2), (0, 3), (1, 2), (1, 3), (2, 3))
 #: Keys of an index shard, on average.
 SHARD_KEYS = 1 << 20
-WINDOW = "key bigint, doc_id bigint, at bigint, first bigint, shingles binary"
+WINDOW = "key bigint, doc_id bigint, places array<bigint>, at bigint, shingles binary"
 
 
 def shingles_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,19 +79,36 @@ def compact_windows(values: np.ndarray, text: np.ndarray, width: int) -> tuple[n
     return centres, first, last
 
 
-def _windows(texts: list[str | None], width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each hash function and side: keys, text numbers, words of the least shingles, and their surroundings."""
-    hashes, text, word = shingles_of(texts)
-    short = (mixed(hashes, 99) >> np.uint64(48)).astype("<u2")
-    aside = (width - 1) // 2
-    for function in range(FUNCTIONS):
-        centres, first, last = compact_windows(mixed(hashes, function), text, width)
-        first, last = np.maximum(first, centres - width + 1), np.minimum(last, centres + width - 1)
-        for side in (-aside, aside):
-            there = (centres + side >= first) & (centres + side <= last)
-            c = centres[there]
-            keys = mixed(hashes[c] ^ mixed(hashes[c + side], 7), 2 * function + (side > 0)).view("<i8")
-            yield keys, text[c], word[c], word[first[there]], short, first[there], last[there]
+class _Windows:
+    """Least shingles of all passages of some texts, under each hash function."""
+
+    def __init__(self, texts: list[str | None], width: int):
+        self.hashes, self.text, self.word = shingles_of(texts)
+        self.width, self.functions = width, []
+        for function in range(FUNCTIONS):
+            centres, first, last = compact_windows(mixed(self.hashes, function), self.text, width)
+            keys = mixed(self.hashes[centres], 10 + function)
+            # The first shingles of the passages from the first to the last with this least shingle.
+            self.functions.append((centres, keys, np.maximum(first, centres - width + 1), np.minimum(last - width + 1, centres)))
+
+    def least(self) -> Iterator[np.ndarray]:
+        """Keys of the least shingles under each function, once for each text."""
+        for centres, keys, *_ in self.functions:
+            yield np.unique(np.stack([self.text[centres].view("<u8"), keys]), axis=1)[1]
+
+    def pairs(self, known: list[np.ndarray]) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each pair of functions: keys, first least shingles, and the ends of what passages with both can reach."""
+        for number, (one, two) in enumerate(PAIRS):
+            (c, k, start, _), (d, m, begin, _) = self.functions[one], self.functions[two]
+            starts = np.union1d(start, begin)
+            i, j = np.searchsorted(start, starts, "right") - 1, np.searchsorted(begin, starts, "right") - 1
+            both = known[one][i] & known[two][j]
+            i, j = i[both], j[both]
+            low, high = np.minimum(c[i], d[j]), np.maximum(c[i], d[j])
+            text = self.text[low]
+            first = np.maximum(high - self.width + 1, np.searchsorted(self.text, text))
+            last = np.minimum(low + self.width - 1, np.searchsorted(self.text, text, "right") - 1)
+            yield mixed(k[i] ^ mixed(m[j], 7), number).view("<i8"), c[i], first, last
 
 
 def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[str]]]:
@@ -102,13 +122,13 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[str]]]:
 
 
 def _repeated_keys(docs: DataFrame, width: int, folder: str) -> int:
-    """Write an index of the keys that occur more than once; returns its number of shards."""
+    """Write an index of the least shingles that more than one text has; returns its number of shards."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in _blocks(batch):
-                for keys, *_ in _windows(texts, width):
-                    yield pa.RecordBatch.from_arrays([pa.array(keys)], names=["key"])
+                for keys in _Windows(texts, width).least():
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view("<i8"))], names=["key"])
 
     keys = docs.mapInArrow(emit, "key bigint").groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     keys = stored(keys, "passage-keys")
@@ -151,6 +171,58 @@ def common_part(own: list[int], other: list[int], at: int, at_other: int, most_a
     return first, last, len(a & b) / len(a | b)
 
 
+class _Comparison:
+    """Compares windows, each two contents once."""
+
+    def __init__(self, width: int, least: float):
+        self.width, self.least, self.seen = width, least, {}
+
+    def fewest(self, own: list[int]) -> float:
+        """With fewer shingles in common no part of ``own`` is long and similar enough."""
+        return self.least * (self.width - len(own) + len(set(own))) - 1e-6
+
+    def __call__(self, mine: bytes, at: int, its: bytes, at_other: int) -> tuple[int, int, float] | None:
+        if mine == its and at == at_other:
+            return 0, len(mine) // 2 - 1, 1.0
+        key = (mine, at, its, at_other)
+        if key not in self.seen:
+            own, other = array("H", mine).tolist(), array("H", its).tolist()
+            if len(set(own) & set(other)) < self.fewest(own):
+                self.seen[key] = None
+                return None
+            start, end, alike = common_part(own, other, at, at_other, 2 * SHINGLE)
+            whole = alike >= self.least and end - start + 1 >= self.width
+            self.seen[key] = (start, end, alike) if whole else None
+        return self.seen[key]
+
+
+def _with_earliest(windows: DataFrame, width: int, least: float) -> DataFrame:
+    """Compare all windows of a key with its first one; ``part`` is null where they don't match."""
+    earliest = windows.groupBy("key").agg(F.min(F.struct("doc_id", "places", "at", "shingles")).alias("e"), F.max("doc_id").alias("last_id"))
+    earliest = earliest.where("last_id != e.doc_id").select("key", *(F.col(f"e.{c}").alias(f"other_{c}") for c in ("doc_id", "places", "at", "shingles")))
+    # Read back from storage, the join can split a passage that very many documents hold.
+    earliest = stored(earliest, "earliest-passages")
+
+    def compare(ids: pa.Array, at: pa.Array, own: pa.Array, other_ids: pa.Array, at_other: pa.Array, other: pa.Array) -> pa.Array:
+        alike = _Comparison(width, least)
+        columns = zip(*(c.to_pylist() for c in (ids, at, own, other_ids, at_other, other)))
+        parts = [alike(mine, a, its, b) if i != j else None for i, a, mine, j, b, its in columns]
+        return pa.array([p and dict(zip(("start", "end", "alike"), p)) for p in parts], pa.struct({"start": pa.int64(), "end": pa.int64(), "alike": pa.float64()}))
+
+    shared = F.arrow_udf(compare, "start bigint, end bigint, alike double")("doc_id", "at", "shingles", "other_doc_id", "other_at", "other_shingles")
+    others = windows.join(earliest, "key").where("doc_id != other_doc_id OR places != other_places OR at != other_at")
+    compared = others.select(*windows.columns, F.col("other_doc_id").alias("earlier_id"), shared.alias("part"))
+    # Only windows without a match are compared again.
+    unmatched = (F.when(F.col("part").isNull(), F.col(c)).alias(c) for c in ("key", "at", "shingles"))
+    return stored(compared.select("doc_id", "earlier_id", "places", "part", *unmatched), "compared-passages")
+
+
+def _matches(windows: DataFrame, width: int, least: float) -> DataFrame:
+    """For each window that matches one of an earlier document with its key: where, and how well."""
+    compared = _with_earliest(windows, width, least)
+    return compared.where("part IS NOT NULL").select("doc_id", "earlier_id", "places", "part.*")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: float = 0.8) -> DataFrame:
     """Passages of at least ``min_words`` words that an earlier document holds too.
 
@@ -158,7 +230,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
     (a document with a smaller doc_id that holds it) and ``similarity`` (Jaccard,
     on shingles of five words, of the least similar part). Parts that overlap are
     one passage. The smallest doc_id that holds a passage has no row for it.
-    Equal passages are always found, near ones with high probability. Words are
+    Near passages are found with high probability. Words are
     what white space separates, whatever the case of A-Z. Null, empty and shorter
     texts hold no passages; rows with a null doc_id are left out; rows with one
     doc_id are one document. Other columns are ignored; an empty table gives an
@@ -171,49 +243,33 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indexes = {}
+
+        def repeated(keys: np.ndarray) -> np.ndarray:
+            own, known = keys.view("<i8") % shards if shards else keys, np.zeros(len(keys), bool)
+            for shard in np.unique(own) if shards else ():
+                index = indexes.get(shard) or indexes.setdefault(shard, load_arrays(f"{folder}/shard-{shard}"))
+                here = np.flatnonzero(own == shard)
+                numbers = perfect_hash.look_up(index, keys[here])
+                prints = (mixed(keys[here], 5) >> np.uint64(32)).astype(np.uint32)
+                known[here] = (numbers >= 0) & (index["prints"][numbers] == prints)
+            return known
+
         for batch in batches:
             for ids, block in _blocks(batch):
-                for keys, text, word, start, short, first, last in _windows(block, width):
-                    own, known = keys % shards if shards else keys, np.zeros(len(keys), bool)
-                    for shard in np.unique(own) if shards else ():
-                        index = indexes.get(shard) or indexes.setdefault(shard, load_arrays(f"{folder}/shard-{shard}"))
-                        here = np.flatnonzero(own == shard)
-                        numbers = perfect_hash.look_up(index, keys[here].view("<u8"))
-                        prints = (mixed(keys[here].view("<u8"), 5) >> np.uint64(32)).astype(np.uint32)
-                        known[here] = (numbers >= 0) & (index["prints"][numbers] == prints)
-                    around = [short[a : b + 1].tobytes() for a, b in zip(first[known], last[known])]
-                    columns = [keys[known], ids[text[known]], word[known], start[known]]
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(around, pa.binary())], names=["key", "doc_id", "at", "first", "shingles"])
+                found = _Windows(block, width)
+                short = (mixed(found.hashes, 99) >> np.uint64(48)).astype("<u2")
+                for keys, centres, first, last in found.pairs([repeated(k) for _, k, *_ in found.functions]):
+                    # Windows of one text with the same key and shingles are one, in several places.
+                    places = {}
+                    for key, text, place, at, a, b in zip(*(x.tolist() for x in (keys, found.text[first], found.word[first], centres - first, first, last))):
+                        places.setdefault((key, text, at, short[a : b + 1].tobytes()), []).append(place)
+                    key, text, at, around = zip(*places) if places else ((),) * 4
+                    columns = [pa.array(key, pa.int64()), pa.array(ids[list(text)], pa.int64()), pa.array(places.values(), pa.list_(pa.int64()))]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(at, pa.int64()), pa.array(around, pa.binary())], names=["key", "doc_id", "places", "at", "shingles"])
 
     windows = stored(texts.mapInArrow(emit, WINDOW), "passage-windows")
-    earliest = windows.groupBy("key").agg(F.min(F.struct("doc_id", "at", "first", "shingles")).alias("e"), F.max("doc_id").alias("last_id"))
-    earliest = earliest.where("last_id != e.doc_id").select("key", *(F.col(f"e.{c}").alias(f"other_{c}") for c in ("doc_id", "at", "first", "shingles")))
-    # Read back from storage, the join can split a passage that very many documents hold.
-    earliest = stored(earliest, "earliest-passages")
-
-    def compare(at: pa.Array, first: pa.Array, own: pa.Array, at_other: pa.Array, first_other: pa.Array, other: pa.Array) -> pa.Array:
-        rows, seen = [], {}
-        for a, f, mine, b, g, its in zip(*(c.to_pylist() for c in (at, first, own, at_other, first_other, other))):
-            if mine == its and a - f == b - g:
-                rows.append((f, f + len(mine) // 2 - 1, 1.0))
-                continue
-            key = (mine, its, a - f, b - g)
-            if key not in seen:
-                seen[key] = common_part(array("H", mine).tolist(), array("H", its).tolist(), a - f, b - g, 2 * SHINGLE)
-            start, end, alike = seen[key]
-            rows.append((f + start, f + end, alike))
-        starts, ends, alike = zip(*rows) if rows else ((), (), ())
-        fields = [pa.array(starts, pa.int64()), pa.array(ends, pa.int64()), pa.array(alike, pa.float64())]
-        return pa.StructArray.from_arrays(fields, names=["start", "end", "alike"])
-
-    shared = F.arrow_udf(compare, "start bigint, end bigint, alike double")("at", "first", "shingles", "other_at", "other_first", "other_shingles")
-    parts = (
-        windows.join(earliest, "key")
-        .where("doc_id != other_doc_id")
-        .select("doc_id", "other_doc_id", shared.alias("part"))
-        .select("doc_id", F.col("other_doc_id").alias("earlier_id"), "part.*")
-        .where((F.col("alike") >= min_similarity) & (F.col("end") - F.col("start") + 1 >= width))
-    )
+    parts = _matches(windows, width, min_similarity).withColumn("place", F.explode("places"))
+    parts = parts.select("doc_id", "earlier_id", (F.col("place") + F.col("start")).alias("start"), (F.col("place") + F.col("end")).alias("end"), "alike")
     parts = parts.groupBy("doc_id", "start", "end").agg(F.min("earlier_id").alias("earlier_id"), F.min("alike").alias("alike"))
     before = Window.partitionBy("doc_id").orderBy("start", "end")
     opens = F.coalesce(F.col("start") > F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1)) + SHINGLE, F.lit(True))

@@ -85,6 +85,16 @@ def _found(spark, pairs: list[tuple[list[str], ...]]) -> list[bool]:
     return [last + n in got for n in range(len(pairs))]
 
 
+def test_inserted_deleted_and_replaced_words(spark):
+    rng, pairs = random.Random(3), []
+    for n in range(120):
+        passage, at = _prose(rng, 60), rng.randrange(5, 55)
+        changed = passage[:at] + ["new"] * (n % 3 > 0) + passage[at + (n % 3 < 2) :]
+        pairs.append((_prose(rng, 40) + passage + _prose(rng, 40), _prose(rng, 30) + changed + _prose(rng, 50)))
+    found = _found(spark, pairs)
+    assert all(sum(found[kind::3]) >= 38 for kind in range(3))
+
+
 def test_equal_passages_with_a_phrase_that_recurs_before_one(spark):
     rng, pairs = random.Random(4), []
     for _ in range(60):
