@@ -171,6 +171,30 @@ def common_part(own: list[int], other: list[int], at: int, at_other: int, most_a
     return first, last, len(a & b) / len(a | b)
 
 
+def longest_part(own: list[int], other: list[int], at: int, at_other: int, width: int, least: float) -> tuple[int, int, float] | None:
+    """The longest part of ``own``, of ``width`` shingles or more, that is at least so similar to a part of ``other``.
+
+    Shingles are taken for the same ones where they stand nearest to the places
+    that ``at`` and ``at_other`` give them, so an equal part is always found.
+    """
+    known = set(other)
+    if sum(x in known for x in own) < least * width:
+        return None
+    a, b = np.array(own), np.array(other)
+    away = np.abs(np.arange(len(b)) - np.arange(len(a))[:, None] - (at_other - at))
+    nearest = np.where(a[:, None] == b, away, len(a) + len(b) + abs(at_other - at)).argmin(1)
+    mine = np.flatnonzero(a == b[nearest])
+    its, number = nearest[mine], np.arange(len(mine))
+    shared, length, its_length = (x - x[:, None] + 1 for x in (number, mine, its))
+    starts, ends = np.nonzero((length >= width) & (its_length > 0) & (shared >= least * (length + its_length - shared)))
+    for i in np.argsort(-length[starts, ends], kind="stable"):
+        start, end = starts[i], ends[i]
+        x, y = set(own[mine[start] : mine[end] + 1]), set(other[its[start] : its[end] + 1])
+        if len(x & y) >= least * len(x | y):
+            return int(mine[start]), int(mine[end]), len(x & y) / len(x | y)
+    return None
+
+
 class _Comparison:
     """Compares windows, each two contents once."""
 
@@ -192,7 +216,7 @@ class _Comparison:
                 return None
             start, end, alike = common_part(own, other, at, at_other, 2 * SHINGLE)
             whole = alike >= self.least and end - start + 1 >= self.width
-            self.seen[key] = (start, end, alike) if whole else None
+            self.seen[key] = (start, end, alike) if whole else longest_part(own, other, at, at_other, self.width, self.least)
         return self.seen[key]
 
 

@@ -102,3 +102,12 @@ def test_equal_passages_with_a_phrase_that_recurs_before_one(spark):
         passage = phrase + _prose(rng, 30)
         pairs.append((_prose(rng, 40) + passage + _prose(rng, 40), _prose(rng, 40) + phrase + passage + _prose(rng, 40)))
     assert all(_found(spark, pairs))
+
+
+def test_equal_passage_before_a_form_filled_in_differently(spark):
+    rng, pairs = random.Random(5), []
+    for _ in range(60):
+        passage, form = _prose(rng, 60), _prose(rng, 60)
+        filled = [[w if i % 6 else f"{copy}{w}" for i, w in enumerate(form)] for copy in "ab"]
+        pairs.append(tuple(_prose(rng, 20) + passage + f for f in filled))
+    assert all(_found(spark, pairs))
