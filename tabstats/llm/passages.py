@@ -6,12 +6,13 @@ shingle, and how far the passage may reach to either side before a lesser one
 comes. The windows are the nodes of the text's Cartesian tree that are wide
 enough, about two for each passage length of text. A passage's key is its least
 shingles under two functions, wherever they stand in it, so inserted and deleted
-words leave it as it is. Documents with a key in common are compared there, each with
-the first of them.
+words leave it as it is. Documents with a key in common are compared there: first
+all with the earliest, then those that did not match it with each other.
 """
 
 from __future__ import annotations
 
+import functools
 from array import array
 from collections.abc import Iterator
 
@@ -30,7 +31,10 @@ SHINGLE, BLOCK = 5, 500_000
 FUNCTIONS, PAIRS = 4, ((0, 1), (0, 2), (0, 3), (1, 2), (1, 3), (2, 3))
 #: Keys of an index shard, on average.
 SHARD_KEYS = 1 << 20
+#: Windows of one key that a task compares with each other at a time.
+GATHERED = 200
 WINDOW = "key bigint, doc_id bigint, places array<bigint>, at bigint, shingles binary"
+PART = "doc_id bigint, earlier_id bigint, places array<bigint>, start bigint, end bigint, alike double"
 
 
 def shingles_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -241,10 +245,56 @@ def _with_earliest(windows: DataFrame, width: int, least: float) -> DataFrame:
     return stored(compared.select("doc_id", "earlier_id", "places", "part", *unmatched), "compared-passages")
 
 
+def _among_themselves(windows: DataFrame, width: int, least: float) -> DataFrame:
+    """Compare all windows of each key with each other; a key with very many is dealt to tasks by pairs of its portions."""
+    sizes = windows.groupBy("key").agg(F.ceil(F.count("*") / GATHERED).alias("portions"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+    dealt = windows.join(sizes.where("a != b").drop("a", "b"), "key").withColumn("own", F.pmod(F.xxhash64("doc_id", "places", "at"), "portions"))
+    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("portions") - 1)))
+    dealt = dealt.select(*windows.columns, "own", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        alike, rows, found = _Comparison(width, least), sorted(table.to_pylist(), key=lambda r: r["doc_id"]), []
+        contents = [np.frombuffer(r["shingles"], "<u2") for r in rows]
+        shingles, column, times = np.unique(np.concatenate([np.unique(c) for c in contents]), return_inverse=True, return_counts=True)
+        holds = np.zeros((len(rows), len(shingles)), np.float32)
+        holds[np.repeat(np.arange(len(rows)), [len(np.unique(c)) for c in contents]), column] = 1
+        holds = holds[:, times > 1]
+        enough = holds @ holds.T >= np.array([alike.fewest(c.tolist()) for c in contents])[:, None]
+        ids, own = np.array([r["doc_id"] for r in rows]), np.array([r["own"] for r in rows])
+        for i, row in enumerate(rows):
+            earlier = enough[i] & (ids < ids[i])
+            if row["low"] != row["high"]:
+                earlier &= own != own[i]
+            for other in (rows[j] for j in np.flatnonzero(earlier)):
+                if part := alike(row["shingles"], row["at"], other["shingles"], other["at"]):
+                    found.append((row["doc_id"], other["doc_id"], row["places"], *part))
+                    break
+        kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.float64()]
+        names = ["doc_id", "earlier_id", "places", "start", "end", "alike"]
+        return pa.table([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)], names=names)
+
+    return dealt.groupBy("key", "low", "high").applyInArrow(compare, PART)
+
+
 def _matches(windows: DataFrame, width: int, least: float) -> DataFrame:
-    """For each window that matches one of an earlier document with its key: where, and how well."""
-    compared = _with_earliest(windows, width, least)
-    return compared.where("part IS NOT NULL").select("doc_id", "earlier_id", "places", "part.*")
+    """For each window that matches one of an earlier document with its key: where, and how well.
+
+    Comparing with the first window settles a passage that many documents hold.
+    That is repeated for those left, as long as it settles half of them.
+    """
+    found, before = [], None
+    while True:
+        compared = _with_earliest(windows, width, least)
+        found.append(compared.where("part IS NOT NULL").select("doc_id", "earlier_id", "places", "part.*"))
+        windows = compared.where("part IS NULL").select(*windows.columns)
+        left, most = windows.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b").agg(F.sum("n"), F.max("n")).first()
+        if not left:
+            break
+        if most <= GATHERED or before and left > before / 2:
+            found.append(stored(_among_themselves(windows, width, least), "later-passages"))
+            break
+        before = left
+    return functools.reduce(DataFrame.unionByName, found)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: float = 0.8) -> DataFrame:

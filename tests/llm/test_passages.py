@@ -111,3 +111,11 @@ def test_equal_passage_before_a_form_filled_in_differently(spark):
         filled = [[w if i % 6 else f"{copy}{w}" for i, w in enumerate(form)] for copy in "ab"]
         pairs.append(tuple(_prose(rng, 20) + passage + f for f in filled))
     assert all(_found(spark, pairs))
+
+
+def test_passage_whose_earliest_holder_has_only_a_part(spark):
+    rng, triples = random.Random(6), []
+    for _ in range(60):
+        passage = _prose(rng, 50)
+        triples.append(tuple(_prose(rng, 30) + part + _prose(rng, 30) for part in (passage[:45], passage, passage)))
+    assert all(_found(spark, triples))
