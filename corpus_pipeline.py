@@ -36,9 +36,15 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = simhash_groups(docs, shingle_words=3, max_distance=3)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates, that with the smallest doc_id.
+
+    Rows are told apart by a stored number, as a doc_id can be null or recur.
+    """
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash_groups(rows.select(F.col("row").alias("doc_id"), "text"), shingle_words=3, max_distance=3)
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
