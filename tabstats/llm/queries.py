@@ -1,7 +1,7 @@
 """The operators applied to whole tables, with a digest of each row's result.
 
 Each function takes the session and the folder that holds the tables
-``documents``, ``embeddings`` and ``labels``. Tokenizer files come from the folder
+``documents``, ``embeddings``, ``labels`` and ``pages``. Tokenizer files come from the folder
 that the environment variable TOKENIZER_DIR names.
 """
 
@@ -17,11 +17,23 @@ from tabstats.llm.line_dedup import drop_repeated_lines
 from tabstats.llm.nearest_neighbours import nearest_neighbours
 from tabstats.llm.packing import pack_documents
 from tabstats.llm.passages import repeated_passages
+from tabstats.llm.phrases import collocations
 from tabstats.llm.quality import judge_quality
 from tabstats.llm.simhash import simhash_groups
+from tabstats.llm.source_audit import source_divergence
 from tabstats.llm.storage import shared_folder
 from tabstats.llm.token_files import read_token_files, write_token_files
 from tabstats.llm.tokens import tokenizer_file
+from tabstats.llm.url_filter import judge_urls
+
+#: Listed sites and the paths on them.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +102,19 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one; half of all vectors hold too few of them, so more are probed."""
     embeddings = _table(spark, folder, "embeddings")
     return nearest_neighbours(embeddings, embeddings.where("vec_id % 20 = 0"), k=20, probed=0.75)
+
+
+def corpus_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best."""
+    return collocations(_table(spark, folder, "documents"))
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page may be used, by a list of sites and paths."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, folder, "pages").select("page_id", "url"), rules).select("page_id", "judged.*")
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and each source's own terms."""
+    return source_divergence(_table(spark, folder, "documents"))
