@@ -21,6 +21,8 @@ Jobs over TSV export files: a folder, one file or a path pattern (``--input-form
 Jobs over a folder of CSV files:
 
 * ``csv_to_tsv``: one TSV file per input file, records in order.
+* ``single_csv_to_tsv``: one CSV file of any size, read by many tasks, as TSV parts that
+  hold the whole file in its order when joined by name.
 * ``csv_film_reports``: convert to TSV files under ``<output>/tsv``, then run
   the five reports on those files, each to ``<output>/<report>``.
 * ``csv_quarantine``: records that cannot become a catalogue row, with their text.
@@ -42,7 +44,8 @@ Streaming, over a landing folder that keeps receiving TSV files:
 job and the output under ``spark.checkpoint.dir``, so rerunning the same
 command resumes. ``--available-now`` processes the files present and stops.
 
-Every output folder must not exist yet; it appears only once complete.
+Every output folder must not exist yet; it appears only once complete. A job that was
+stopped can simply be run again.
 """
 
 from __future__ import annotations
@@ -56,7 +59,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tabstats.plans import catalogue, conversion, film_jobs, line_views
 from tabstats.sources import hadoop_fs
 from tabstats.sources.csv_files import scan_csv_records, write_tsv_files
-from tabstats.sources.reports import OutputExistsError, commit_new_folder, write_key_values
+from tabstats.sources.reports import commit_new_folder, commit_new_folders, write_key_values, write_lines
+from tabstats.sources.split_files import scan_split_csv
 from tabstats.sources.tables import save_table
 from tabstats.sources.text_files import scan_lines, scan_report_lines
 
@@ -116,25 +120,14 @@ def write_report(df: DataFrame, report: film_jobs.FilmReport, path: str, single_
     write_key_values(df, path, report.key_col, report.value_col, single_file=single_file)
 
 
-def new_report_folders(spark: SparkSession, output: str, *others: str) -> dict[str, str]:
-    """The folder of each report under ``output``; raises if one of them, or of ``others`` there, exists."""
-    root = hadoop_fs.absolute(output).rstrip("/")
-    targets = {r.name: f"{root}/{r.name}" for r in film_jobs.REPORTS}
-    existing = [t for t in (*targets.values(), *(f"{root}/{o}" for o in others)) if hadoop_fs.exists(spark, t)]
-    if existing:
-        raise OutputExistsError(f"output folders already exist: {existing}")
-    return targets
-
-
-def write_all_reports(rows: DataFrame, output: str, single_file: bool = False) -> None:
-    """Write the ``(report, key, value)`` rows as one key/value folder per report under ``output``.
+def write_all_reports(rows: DataFrame, folder: str, single_file: bool = False) -> None:
+    """Write the ``(report, key, value)`` rows as one key/value folder per report in ``folder``.
 
     The rows are kept once computed, so the five writes don't repeat the scan.
     """
-    targets = new_report_folders(rows.sparkSession, output)
     stored = film_jobs.as_report_text(rows).persist()
-    for name, target in targets.items():
-        write_key_values(stored.where(stored.report == name), target, "key", "value", single_file=single_file)
+    for report in film_jobs.REPORTS:
+        write_key_values(stored.where(stored.report == report.name), f"{folder}/{report.name}", "key", "value", single_file=single_file)
     stored.unpersist()
 
 
@@ -142,7 +135,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
     parser = argparse.ArgumentParser(prog="tabstats.jobs", description="Film-catalogue reports on Spark.")
     names = (
         [r.name for r in film_jobs.REPORTS]
-        + ["film_reports", "quarantine", "films_from_lines", "csv_to_tsv", "csv_film_reports", "csv_quarantine"]
+        + ["film_reports", "quarantine", "films_from_lines", "csv_to_tsv", "single_csv_to_tsv", "csv_film_reports", "csv_quarantine"]
         + list(CATALOGUE_JOBS)
         + list(STREAM_JOBS)
     )
@@ -164,8 +157,8 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
         lines = read_lines(spark, args.input, args.input_format)
         write_report(film_jobs.run_report(lines, report), report, args.output, args.single_file)
     elif job == "film_reports":
-        lines = read_lines(spark, args.input, args.input_format)
-        write_all_reports(film_jobs.film_reports(lines), args.output, args.single_file)
+        reports = film_jobs.film_reports(read_lines(spark, args.input, args.input_format))
+        commit_new_folders(spark, args.output, list(film_jobs.REPORTS_BY_NAME), lambda staging: write_all_reports(reports, staging, args.single_file))
     elif job == "quarantine":
         lines = read_lines(spark, args.input, args.input_format, offsets=True)
         rejected = film_jobs.quarantine_rejected_lines(lines)
@@ -178,11 +171,15 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
     elif job == "csv_to_tsv":
         write_tsv_files(conversion.csv_to_tsv(scan_csv_records(spark, args.input)), args.output)
     elif job == "csv_film_reports":
-        new_report_folders(spark, args.output, CONVERTED)
-        converted_folder = f"{hadoop_fs.absolute(args.output).rstrip('/')}/{CONVERTED}"
-        write_tsv_files(conversion.csv_to_tsv(scan_csv_records(spark, args.input)), converted_folder)
-        lines = scan_report_lines(spark, converted_folder)
-        write_all_reports(film_jobs.film_reports(lines), args.output, args.single_file)
+
+        def convert_and_report(staging: str) -> None:
+            write_tsv_files(conversion.csv_to_tsv(scan_csv_records(spark, args.input)), f"{staging}/{CONVERTED}")
+            lines = scan_report_lines(spark, f"{staging}/{CONVERTED}")
+            write_all_reports(film_jobs.film_reports(lines), staging, args.single_file)
+
+        commit_new_folders(spark, args.output, [*film_jobs.REPORTS_BY_NAME, CONVERTED], convert_and_report)
+    elif job == "single_csv_to_tsv":
+        write_lines(conversion.csv_file_to_tsv(scan_split_csv(spark, args.input)), args.output, "tsv")
     elif job == "csv_quarantine":
         listed = conversion.csv_quarantine(scan_csv_records(spark, args.input))
         commit_new_folder(spark, args.output, lambda staging: listed.write.parquet(staging))

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabstats.functions import csv_cells, tsv_line
+from tabstats.operators.numbering import with_row_numbers
 from tabstats.plans import film_jobs
+from tabstats.sources.split_files import open_csv_cells
 
 CATALOGUE_WIDTH = 15
 KEY = ["file_name", "record_no"]
@@ -36,6 +38,18 @@ def csv_to_tsv(records: DataFrame) -> DataFrame:
     return records.select(*KEY, tsv_line(csv_cells(F.col("record"))).alias("tsv"))
 
 
+def csv_file_to_tsv(records: DataFrame) -> DataFrame:
+    """The records of one CSV file as TSV lines in their order: ``(record_no, csv_offset, tsv)``.
+
+    ``records`` comes from ``scan_split_csv``. No record is left out: an empty one gives
+    an empty line, and an open quote closes with its record. The rows stay
+    range-partitioned and sorted, so written as they are, the part files
+    in name order hold the whole file in its order.
+    """
+    numbered = with_row_numbers(records.select("csv_offset", "record"), ["csv_offset"], "record_no")
+    return numbered.select((F.col("record_no") - 1).alias("record_no"), "csv_offset", tsv_line(open_csv_cells("record")).alias("tsv"))
+
+
 def csv_quarantine(records: DataFrame) -> DataFrame:
     """Records (other than headers) that cannot become a 15-field catalogue row, with the first reason."""
     parsed = records.where(F.col("record_no") != 0).select(
