@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabstats.plans import catalogue, conversion, exports, film_jobs, line_profiles, line_views
+from tabstats.plans import catalogue, collaborations, conversion, day_summaries, exports, film_jobs, line_profiles, line_views
+from tabstats.sources.scratch import scratch_folder
 from tabstats.sources.tables import read_table
 
 
@@ -262,3 +263,26 @@ def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_film_reports(spark: SparkSession, folder: str) -> DataFrame:
     return conversion.csv_film_reports(film_csv(spark, folder))
+
+
+def collaboration_distance(spark: SparkSession, folder: str) -> DataFrame:
+    return collaborations.collaboration_distance(films(spark, folder))
+
+
+def film_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    return collaborations.film_correlations(films(spark, folder))
+
+
+# Periods of exports, from summaries stored for the occasion.
+
+
+def period_reports(spark: SparkSession, folder: str) -> DataFrame:
+    store = scratch_folder(spark, "day-summaries")
+    day_summaries.add_lines(film_lines(spark, folder), store)
+    return day_summaries.period_reports(spark, store)
+
+
+def period_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    store = scratch_folder(spark, "day-summaries")
+    day_summaries.add_lines(film_lines(spark, folder), store)
+    return day_summaries.period_estimates(spark, store)

@@ -18,6 +18,10 @@ Jobs over TSV export files: a folder, one file or a path pattern (``--input-form
 * ``films_from_lines``: the typed film table, stored as catalog table
   ``<output>``.
 
+* ``day_summaries``: add the files not summarised yet to the summaries in ``<output>``.
+* ``period_reports``, ``period_estimates``: report every month, quarter and year from the
+  summaries in ``<input>``, as catalog table ``<output>``.
+
 Jobs over a folder of CSV files:
 
 * ``csv_to_tsv``: one TSV file per input file, records in order.
@@ -39,6 +43,7 @@ Streaming, over a landing folder that keeps receiving TSV files:
 * ``stream_actor_employment``, ``stream_export_day_totals``: publish the
   per-star counts, or the runtime totals per export day, after every batch.
 * ``stream_quarantine``: append every rejected line to a Parquet folder.
+* ``stream_film_load``: add the typed films of each delivered content once.
 
 ``--checkpoint`` names the progress folder; by default it is derived from the
 job and the output under ``spark.checkpoint.dir``, so rerunning the same
@@ -56,7 +61,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabstats.plans import catalogue, conversion, film_jobs, line_views
+from tabstats.plans import catalogue, conversion, day_summaries, film_jobs, line_views
 from tabstats.sources import hadoop_fs
 from tabstats.sources.csv_files import scan_csv_records, write_tsv_files
 from tabstats.sources.reports import commit_new_folder, commit_new_folders, write_key_values, write_lines
@@ -80,12 +85,16 @@ CATALOGUE_JOBS = (
     "company_gross_totals",
 )
 
+# Reports from stored day summaries, each stored as catalog table <output>.
+PERIOD_JOBS = {"period_reports": day_summaries.period_reports, "period_estimates": day_summaries.period_estimates}
+
 # Streaming jobs and the functions that start them.
 STREAM_JOBS = {
     "stream_film_reports": "start_film_reports_stream",
     "stream_actor_employment": "start_actor_employment_stream",
     "stream_export_day_totals": "start_export_day_totals_stream",
     "stream_quarantine": "start_rejected_lines_stream",
+    "stream_film_load": "start_film_load_stream",
 }
 
 # Sub-folder of a CSV ingest's output that holds the converted TSV files.
@@ -136,6 +145,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
     names = (
         [r.name for r in film_jobs.REPORTS]
         + ["film_reports", "quarantine", "films_from_lines", "csv_to_tsv", "single_csv_to_tsv", "csv_film_reports", "csv_quarantine"]
+        + ["day_summaries", *PERIOD_JOBS]
         + list(CATALOGUE_JOBS)
         + list(STREAM_JOBS)
     )
@@ -165,6 +175,10 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
         commit_new_folder(spark, args.output, lambda staging: rejected.write.parquet(staging))
     elif job == "films_from_lines":
         save_table(line_views.films_from_lines(read_lines(spark, args.input, args.input_format, offsets=True)), args.output)
+    elif job == "day_summaries":
+        day_summaries.add_files(spark, args.input, args.output)
+    elif job in PERIOD_JOBS:
+        save_table(PERIOD_JOBS[job](spark, args.input), args.output)
     elif job in CATALOGUE_JOBS:
         films = spark.read.parquet(args.input)
         save_table(getattr(catalogue, job)(films), args.output)

@@ -64,3 +64,14 @@ d AS (SELECT gross, regexp_extract(released, '^(.*) \(([^()]+)\)$', 2) AS countr
 SELECT date_trunc('month', day)::DATE AS release_month, CASE WHEN day IS NOT NULL THEN country END AS release_country,
   COUNT(*) AS n_films, SUM(gross) FILTER (WHERE isfinite(gross)) AS total_gross
 FROM d GROUP BY 1, 2"""
+
+
+_MEASURES = ("year", "score", "votes", "budget", "gross", "runtime")
+FILM_CORRELATIONS_SQL = """WITH f AS (SELECT DISTINCT ON (film_id) * FROM films)
+""" + " UNION ALL ".join(
+    f"""SELECT '{a}' AS measure_a, '{b}' AS measure_b, COUNT(*) AS n_films,
+  CASE WHEN COUNT(DISTINCT {a}) > 1 AND COUNT(DISTINCT {b}) > 1 THEN corr({a}, {b}) END AS correlation
+FROM f WHERE isfinite(CAST({a} AS DOUBLE)) AND isfinite(CAST({b} AS DOUBLE))"""
+    for i, a in enumerate(_MEASURES)
+    for b in _MEASURES[i + 1 :]
+)

@@ -1,7 +1,14 @@
 """What the analyses of deliveries return, as DuckDB SQL."""
 
+from tabstats.plans.line_views_sql import FILMS_FROM_LINES_SQL
+
 REDELIVERED_FILES_SQL = """
 WITH f AS (SELECT file_name, min(loaded_at) AS loaded_at, COUNT(*) AS n_lines,
   list((line_offset, line) ORDER BY line_offset, line) AS content FROM film_exports GROUP BY 1),
 r AS (SELECT *, first_value(file_name) OVER (PARTITION BY content ORDER BY loaded_at, file_name) AS first_file_name FROM f)
 SELECT file_name, first_file_name, loaded_at, n_lines FROM r WHERE file_name <> first_file_name"""
+
+
+DELIVERED_FILMS_SQL = FILMS_FROM_LINES_SQL.replace(
+    "FROM film_lines", f"FROM (SELECT * FROM film_exports WHERE file_name NOT IN (SELECT file_name FROM ({REDELIVERED_FILES_SQL})))"
+)

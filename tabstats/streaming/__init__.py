@@ -1,5 +1,6 @@
 """The film analyses kept current while TSV export files keep arriving."""
 
+from tabstats.streaming.film_load import loaded_films, start_film_load_stream
 from tabstats.streaming.film_stream import (
     latest_snapshot,
     read_line_stream,
@@ -11,9 +12,11 @@ from tabstats.streaming.film_stream import (
 
 __all__ = [
     "latest_snapshot",
+    "loaded_films",
     "read_line_stream",
     "start_actor_employment_stream",
     "start_export_day_totals_stream",
+    "start_film_load_stream",
     "start_film_reports_stream",
     "start_rejected_lines_stream",
 ]

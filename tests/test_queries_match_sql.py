@@ -13,9 +13,9 @@ import pytest
 
 from oracle import assert_same, data_dir, duckdb_rows
 from tabstats import catalog
-from tabstats.plans import catalogue_sql, conversion_sql, exports_sql, film_jobs_sql, line_views_sql
+from tabstats.plans import catalogue_sql, conversion_sql, day_summaries_sql, exports_sql, film_jobs_sql, line_views_sql
 
-SQL_MODULES = (film_jobs_sql, line_views_sql, catalogue_sql, conversion_sql, exports_sql)
+SQL_MODULES = (film_jobs_sql, line_views_sql, catalogue_sql, conversion_sql, exports_sql, day_summaries_sql)
 
 # Analyses whose SQL constant shares their name.
 CHECKED = [
@@ -44,7 +44,7 @@ def folders() -> list[str]:
 
 def test_every_sql_constant_has_an_analysis():
     names = {n[: -len("_SQL")].lower() for m in SQL_MODULES for n in dir(m) if n.endswith("_SQL") and n.isupper()}
-    helpers = {"lines_cte", "export_day_runtime_totals"}
+    helpers = {"lines_cte", "export_day_runtime_totals", "delivered_films"}
     assert names - helpers <= set(CHECKED)
     assert len(CHECKED) >= 40
 
