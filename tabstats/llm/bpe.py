@@ -4,7 +4,7 @@ The merges of a word follow one another: always the lowest-ranked adjacent
 pair, leftmost first. A segment tree over the pairs' ranks has that pair at its
 root; a merge changes three leaves and their ancestors. The trees of many words
 lie side by side in arrays, so each step merges a pair in every word that has
-one left.
+one left. Long words, of which there are few, have trees of their own.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from tabstats.llm.tokens import PieceCache
 #: Byte-level BPE's words: contractions, letters, digits and signs with one space before them, white space.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+").findall
 _NO_PAIR = np.iinfo(np.int64).max
-#: Tree nodes that are worked on at a time.
-NODES = 1 << 21
+#: Tree nodes that are worked on at a time, bytes from which a word has a tree of its own, and characters of pieces that a cache keeps.
+NODES, LONG_WORD, CACHE_CHARS = 1 << 20, 512, 4_000_000
 
 
 def byte_characters() -> dict[str, int]:
@@ -39,7 +39,7 @@ class BytePairCodec(PieceCache):
     """Encoder and decoder for a saved byte-level BPE vocabulary."""
 
     def __init__(self, path: str):
-        super().__init__()
+        super().__init__(cache_chars=CACHE_CHARS)
         with open(path, encoding="utf-8") as file:
             saved = json.load(file)
         vocabulary, of_character = saved["model"]["vocab"], byte_characters()
@@ -55,6 +55,7 @@ class BytePairCodec(PieceCache):
         self._merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)
         self._rank = np.argsort(pairs, kind="stable")
         self._pairs = pairs[self._rank]
+        self._rank_of = dict(zip(pairs.tolist(), range(len(pairs))))
         spelled = {i: bytes(of_character[c] for c in token) for token, i in vocabulary.items()} | {i: t.encode() for t, i in special.items()}
         ordered = [spelled.get(i, b"") for i in range(self._size)]
         self._lengths = np.array([len(b) for b in ordered], np.int64)
@@ -108,12 +109,54 @@ class BytePairCodec(PieceCache):
             node >>= 1
             tree[row, node] = value
 
+    def _merge_long(self, symbols: list[int]) -> list[int]:
+        """Merge pairs in one word until none is left."""
+        n, rank_of, size, merged = len(symbols), self._rank_of, self._size, self._merged
+        leaves = 1 << (n - 1).bit_length()
+        none = len(rank_of) * leaves
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        # A leaf is the rank of the pair at its place, then the place, as one number.
+        tree = [none] * leaves + [rank_of.get(a * size + b, len(rank_of)) * leaves + i for i, (a, b) in enumerate(zip(symbols, symbols[1:]))]
+        tree += [none] * (2 * leaves - len(tree))
+        for node in range(leaves - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def put(place: int, value: int) -> None:
+            node = place + leaves
+            tree[node] = value
+            while node > 1:
+                other = tree[node ^ 1]
+                node >>= 1
+                value = value if value < other else other
+                if tree[node] == value:
+                    break
+                tree[node] = value
+
+        while tree[1] < none:
+            rank, at = divmod(tree[1], leaves)
+            gone = after[at]
+            follower, previous = after[gone], before[at]
+            symbols[at], symbols[gone] = symbol, _ = int(merged[rank]), -1
+            after[at] = follower
+            put(gone, none)
+            if follower < n:
+                before[follower] = at
+                put(at, rank_of.get(symbol * size + symbols[follower], len(rank_of)) * leaves + at)
+            else:
+                put(at, none)
+            if previous >= 0:
+                put(previous, rank_of.get(symbols[previous] * size + symbol, len(rank_of)) * leaves + previous)
+        return [s for s in symbols if s >= 0]
+
     def _words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of single words, merged side by side with others of about the same length."""
         groups: dict[int, list[tuple[str, bytes]]] = {}
         found = {}
         for word in words:
             spelled = word.encode()
+            if len(spelled) > LONG_WORD:
+                found[word] = np.array(self._merge_long(self._of_byte[np.frombuffer(spelled, np.uint8)].tolist()), "<i4").tobytes()
+                continue
             groups.setdefault(max(2, 1 << (len(spelled) - 1).bit_length()), []).append((word, spelled))
         for leaves, group in groups.items():
             step = max(1, NODES // leaves)
@@ -152,18 +195,33 @@ def codec(path: str) -> BytePairCodec:
     return BytePairCodec(path)
 
 
+def _as_lists(ids: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+
 def encode_text(text: Column | str, vocabulary: str) -> Column:
     """Token ids of a text column, as an array of integers; null and empty texts have none."""
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids = list(codec(vocabulary).encode(texts.to_pylist()))
-        ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+        return _as_lists(list(codec(vocabulary).encode(texts.to_pylist())))
 
     # Not collapsed into the columns made from it, which would encode again for each.
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
 
+def encode_and_decode(text: Column | str, vocabulary: str) -> Column:
+    """Token ids of a text column as ``ids``, and as ``text`` what they decode to; both are empty for null."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        own = codec(vocabulary)
+        ids = list(own.encode(texts.to_pylist()))
+        decoded = pa.array([own.decode(np.frombuffer(i, "<i4")) for i in ids], pa.string())
+        return pa.StructArray.from_arrays([_as_lists(ids), decoded], ["ids", "text"])
+
+    return F.arrow_udf(both, "ids array<int>, text string").asNondeterministic()(text)
+
+
 def decode_ids(ids: Column | str, vocabulary: str) -> Column:
     """The text of a column of token ids; null for null."""
 

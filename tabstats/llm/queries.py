@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstats.llm.bpe import decode_ids, encode_text
+from tabstats.llm.bpe import encode_and_decode
 from tabstats.llm.embedding_dedup import embedding_groups
 from tabstats.llm.language_model import score_texts
 from tabstats.llm.line_dedup import drop_repeated_lines
@@ -83,13 +83,12 @@ def passages_of_earlier_documents(spark: SparkSession, folder: str) -> DataFrame
 
 def bpe_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    vocabulary = tokenizer_file("byte_bpe_50k.json")
-    encoded = _table(spark, folder, "documents").select("doc_id", encode_text("text", vocabulary).alias("ids"))
+    encoded = _table(spark, folder, "documents").select("doc_id", encode_and_decode("text", tokenizer_file("byte_bpe_50k.json")).alias("bpe"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.size("bpe.ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("bpe.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("bpe.text", 256).alias("decoded_sha256"),
     )
 
 

@@ -34,9 +34,21 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+#: Schemes of Hadoop's connectors, and what Arrow calls the same store.
+_STORES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
+
+def arrow_path(path: str) -> str:
+    """A path or URI as Spark takes it, in the form that Arrow's file systems take."""
+    # Databricks mounts its own store on every machine.
+    path = re.sub(r"^dbfs:/+", "/dbfs/", re.sub(r"^file:/+", "/", path))
+    scheme, apart, place = path.partition("://")
+    return f"{_STORES.get(scheme, scheme)}://{place.replace('.blob.core.', '.dfs.core.')}" if apart else path
+
+
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path within it."""
-    path = re.sub(r"^file:/+", "/", path)
+    path = arrow_path(path)
     if "://" in path:
         return fs.FileSystem.from_uri(path)
     return fs.LocalFileSystem(), path

@@ -26,13 +26,13 @@ class PieceCache:
 
     No token reaches from a word into the white space behind it, so the pieces'
     ids put together are the text's ids. Pieces met before come from a cache.
-    When it holds ``CACHE_CHARS`` characters it starts afresh, which bounds the
+    When it holds ``cache_chars`` characters it starts afresh, which bounds the
     memory and changes no result. Four control characters are white space to
     Python but not to tokenizers; texts that hold any are one piece.
     """
 
-    def __init__(self, split: Callable[[str], list[str]] = _PIECES):
-        self._split, self._chars, self._cache = split, 0, {}
+    def __init__(self, split: Callable[[str], list[str]] = _PIECES, cache_chars: int = CACHE_CHARS):
+        self._split, self._limit, self._chars, self._cache = split, cache_chars, 0, {}
 
     def ids_of(self, pieces: list[str]) -> Iterable[bytes]:
         """Ids of each piece."""
@@ -43,7 +43,7 @@ class PieceCache:
         for start in range(0, len(texts), BLOCK):
             block = [t or "" for t in texts[start : start + BLOCK]]
             pieces = [[t] if _UNLIKE_SPACES(t) else self._split(t) for t in block]
-            if self._chars > CACHE_CHARS:
+            if self._chars > self._limit:
                 self._cache, self._chars = {}, 0
             missing = list(set().union(*pieces).difference(self._cache))
             self._chars += sum(map(len, missing))

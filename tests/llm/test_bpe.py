@@ -5,7 +5,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from tabstats.llm.bpe import BytePairCodec, decode_ids, encode_text
+from tabstats.llm.bpe import BytePairCodec, decode_ids, encode_and_decode, encode_text
 from tabstats.llm.tokens import tokenizer_file
 
 PATH = tokenizer_file("byte_bpe_50k.json")
@@ -26,10 +26,19 @@ def test_codec_agrees_with_the_tokenizer(odd_texts):
 def test_columns_round_trip(spark, odd_texts):
     rows = [(i, t, None) for i, t in enumerate(odd_texts)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, ids int").withColumn("tokens", encode_text("text", PATH))
+    table = table.withColumn("both", encode_and_decode("text", PATH))
     got = {r.doc_id: r for r in table.withColumn("decoded", decode_ids("tokens", PATH)).collect()}
     whole = Tokenizer.from_file(PATH)
     for i, text, _ in rows:
         assert got[i].tokens == whole.encode(text or "", add_special_tokens=False).ids
         assert got[i].decoded == (text or "")
+        assert (got[i].both.ids, got[i].both.text) == (got[i].tokens, got[i].decoded)
     assert table.where("doc_id < 0").withColumn("decoded", decode_ids("tokens", PATH)).collect() == []
     assert spark.sql("SELECT CAST(NULL AS array<int>) AS ids").select(decode_ids("ids", PATH)).first()[0] is None
+
+
+def test_very_long_words():
+    own, whole, rng = BytePairCodec(PATH), Tokenizer.from_file(PATH), random.Random(2)
+    words = ["a" * 1025, "ab" * 700, "".join(rng.choices("etaoinshré", k=100_000))]
+    for word, encoded in zip(words, own.encode(words)):
+        assert np.frombuffer(encoded, "<i4").tolist() == whole.encode(word, add_special_tokens=False).ids
