@@ -6,14 +6,19 @@ shingle, and how far the passage may reach to either side before a lesser one
 comes. The windows are the nodes of the text's Cartesian tree that are wide
 enough, about two for each passage length of text. A passage's key is its least
 shingles under two functions, wherever they stand in it, so inserted and deleted
-words leave it as it is. Documents with a key in common are compared there: first
-all with the earliest, then those that did not match it with each other.
+words leave it as it is.
+
+Where documents have a key in common, they are laid over each other there, and the
+stretch they share is followed to both ends. Windows within a stretch that
+was found need no comparison. First each document is compared with the earliest one
+that has the key, then what is left with all others. Only keys and places are
+shuffled: shingles stay in files that tasks map into memory.
 """
 
 from __future__ import annotations
 
 import functools
-from array import array
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabstats.llm import perfect_hash
-from tabstats.llm.storage import load_arrays, save_arrays, shared_folder, stored
+from tabstats.llm.storage import file_system, load_arrays, memory_mapped, save_arrays, shared_folder, stored
 from tabstats.llm.words import mixed, word_hashes
 
 #: Words of a shingle, and characters of text that are worked on at a time.
@@ -31,10 +35,11 @@ SHINGLE, BLOCK = 5, 500_000
 FUNCTIONS, PAIRS = 4, ((0, 1), (0, 2), (0, 3), (1, 2), (1, 3), (2, 3))
 #: Keys of an index shard, on average.
 SHARD_KEYS = 1 << 20
-#: Windows of one key that a task compares with each other at a time.
+#: Windows of one key that a task compares with the unmatched ones at a time.
 GATHERED = 200
-WINDOW = "key bigint, doc_id bigint, places array<bigint>, at bigint, shingles binary"
-PART = "doc_id bigint, earlier_id bigint, places array<bigint>, start bigint, end bigint, alike double"
+#: A window: its least shingle's place in a file of shingles and in its text, and what lies around (shingles before it, then all, 16 bits each).
+WINDOW = "key bigint, doc_id bigint, file bigint, at bigint, place int, around int"
+PART = "doc_id bigint, earlier_id bigint, start bigint, end bigint, alike double"
 
 
 def shingles_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,28 +130,69 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[str]]]:
             start, size = i + 1, 0
 
 
-def _repeated_keys(docs: DataFrame, width: int, folder: str) -> int:
-    """Write an index of the least shingles that more than one text has; returns its number of shards."""
+def _write_index(rows: DataFrame, folder: str) -> int:
+    """Write rows of numbers to files in which they are found by their ``key``; returns how many files."""
+    rows = stored(rows, "passage-keys")
+    columns, shards = rows.columns, max(1, -(-rows.count() // SHARD_KEYS))
+
+    def write(key: tuple, table: pa.Table) -> pa.Table:
+        arrays = {c: table[c].to_numpy() for c in columns}
+        order = np.argsort(arrays["key"].view("<u8"))
+        save_arrays(f"{folder}/{key[0].as_py()}", {c: a[order] for c, a in arrays.items()})
+        return pa.table({"shard": [key[0].as_py()]})
+
+    return shards if rows.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard").applyInArrow(write, "shard bigint").count() else 0
+
+
+@functools.lru_cache(maxsize=1024)
+def _shard(path: str) -> dict[str, np.ndarray] | None:
+    try:
+        return load_arrays(path)
+    except FileNotFoundError:
+        return None
+
+
+def _by_shard(folder: str, shards: int, keys: np.ndarray) -> Iterator[tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]]:
+    """Each file that holds some of the keys, which ones they are, and their rows there."""
+    own = keys.view("<i8") % shards if shards else np.zeros(0, np.int64)
+    order = np.argsort(own, kind="stable")
+    for here in np.split(order, np.flatnonzero(np.diff(own[order])) + 1) if len(order) else ():
+        if index := _shard(f"{folder}/{own[here[0]]}"):
+            listed = index["key"].view("<u8")
+            rows = np.minimum(np.searchsorted(listed, keys[here]), len(listed) - 1)
+            same = listed[rows] == keys[here]
+            yield index, here[same], rows[same]
+
+
+def _look_up(folder: str, shards: int, keys: np.ndarray) -> np.ndarray:
+    """A number of 0 or more for each key that the index holds, and -1 for the others."""
+    found = np.full(len(keys), -1)
+    for _, here, rows in _by_shard(folder, shards, keys):
+        found[here] = rows
+    return found
+
+
+def _rows_of(folder: str, shards: int, keys: np.ndarray, columns: tuple[str, ...]) -> dict[str, np.ndarray]:
+    """The columns of each key's row, and whether it has one."""
+    rows = {c: np.zeros(len(keys), np.int64) for c in columns} | {"found": np.zeros(len(keys), bool)}
+    for index, here, own in _by_shard(folder, shards, keys.view("<u8")):
+        rows["found"][here] = True
+        for c in columns:
+            rows[c][here] = index[c][own]
+    return rows
+
+
+def _repeated_least(texts: DataFrame, width: int, folder: str) -> int:
+    """Write an index of the least shingles that more than one text has; returns its number of files."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in _blocks(batch):
-                for keys in _Windows(texts, width).least():
+            for _, block in _blocks(batch):
+                for keys in _Windows(block, width).least():
                     yield pa.RecordBatch.from_arrays([pa.array(keys.view("<i8"))], names=["key"])
 
-    keys = docs.mapInArrow(emit, "key bigint").groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    keys = stored(keys, "passage-keys")
-    shards = max(1, -(-keys.count() // SHARD_KEYS))
-
-    def write(table: pa.Table) -> pa.Table:
-        own = np.unique(table["key"].to_numpy()).view("<u8")
-        index = perfect_hash.build(own)
-        prints = np.zeros(len(own), np.uint32)
-        prints[perfect_hash.look_up(index, own)] = mixed(own, 5) >> np.uint64(32)
-        save_arrays(f"{folder}/shard-{table['shard'][0]}", index | {"prints": prints})
-        return table.slice(0, 1).select(["shard"])
-
-    return shards if keys.withColumn("shard", F.pmod("key", F.lit(shards))).groupBy("shard").applyInArrow(write, "shard bigint").count() else 0
+    keys = texts.mapInArrow(emit, "key bigint").groupBy("key").agg(F.count("*").alias("n"))
+    return _write_index(keys.where("n > 1").select("key"), f"{folder}/least")
 
 
 def common_part(own: list[int], other: list[int], at: int, at_other: int, most_apart: int) -> tuple[int, int, float]:
@@ -199,102 +245,187 @@ def longest_part(own: list[int], other: list[int], at: int, at_other: int, width
     return None
 
 
-class _Comparison:
-    """Compares windows, each two contents once."""
+class _Texts:
+    """The files of shingles, two bytes each; a 0 ends each text."""
 
-    def __init__(self, width: int, least: float):
-        self.width, self.least, self.seen = width, least, {}
+    def __init__(self, folder: str):
+        self._folder, self._open = folder, {}
+
+    def __call__(self, file: int) -> tuple[np.ndarray, np.ndarray]:
+        """A file's shingles, and where its texts end."""
+        if file not in self._open:
+            if len(self._open) >= 256:
+                self._open.clear()
+            with memory_mapped(f"{self._folder}/{file}") as data:
+                shingles = np.frombuffer(data.read_buffer(), "<u2")
+            self._open[file] = shingles, np.flatnonzero(shingles == 0)
+        return self._open[file]
+
+
+class _Comparison:
+    """Lays two texts over each other at a place that both have in common."""
+
+    def __init__(self, folder: str, width: int, least: float):
+        self.texts, self.width, self.least, self._seen = _Texts(folder), width, least, {}
+
+    def around(self, file: int, at: int, around: int) -> tuple[np.ndarray, int]:
+        """The shingles around a window's place, and the place among them."""
+        before = around >> 16
+        return self.texts(file)[0][at - before : at - before + (around & 0xFFFF)], before
+
+    def __call__(self, mine: tuple[int, int, int], other: tuple[int, int, int]) -> tuple[int, int, float] | None:
+        """First and last shingle of the part that both share, from the first window's place, and how alike it is."""
+        (own, ends), (its, its_ends) = self.texts(mine[0]), self.texts(other[0])
+        at, there = mine[1], other[1]
+        text, its_text = np.searchsorted(ends, at), np.searchsorted(its_ends, there)
+        left = min(at - (ends[text - 1] + 1 if text else 0), there - (its_ends[its_text - 1] + 1 if its_text else 0))
+        right = min(ends[text] - at, its_ends[its_text] - there)
+        same = own[at - left : at + right] == its[there - left : there + right]
+        shared = np.flatnonzero(same)
+        # The stretch around the place without long gaps, then the one without any.
+        for gap in (2 * SHINGLE + 1, 1):
+            breaks = np.flatnonzero(np.diff(shared) > gap) + 1
+            number = np.searchsorted(shared, left)
+            after = np.searchsorted(breaks, number, "right")
+            first = breaks[after - 1] if after else 0
+            last = (breaks[after] if after < len(breaks) else len(shared)) - 1
+            length = shared[last] - shared[first] + 1 if len(shared) else 0
+            if length >= self.width and last - first + 1 >= self.least * (2 * length - (last - first + 1)):
+                return int(shared[first] - left), int(shared[last] - left), float((last - first + 1) / (2 * length - (last - first + 1)))
+        return self._nearby(mine, other)
+
+    def _nearby(self, mine: tuple[int, int, int], other: tuple[int, int, int]) -> tuple[int, int, float] | None:
+        """The same for texts with words put in or left out, within the passages that the windows stand for."""
+        (own, at), (its, there) = self.around(*mine), self.around(*other)
+        key = own.tobytes(), at, its.tobytes(), there
+        if key not in self._seen:
+            if len(self._seen) >= 20_000:
+                self._seen.clear()
+            own, its, part = own.tolist(), its.tolist(), None
+            if len(set(own) & set(its)) >= self.fewest(own):
+                start, end, alike = common_part(own, its, at, there, 2 * SHINGLE)
+                whole = alike >= self.least and end - start + 1 >= self.width
+                part = (start, end, alike) if whole else longest_part(own, its, at, there, self.width, self.least)
+            self._seen[key] = part and (part[0] - at, part[1] - at, part[2])
+        return self._seen[key]
 
     def fewest(self, own: list[int]) -> float:
         """With fewer shingles in common no part of ``own`` is long and similar enough."""
         return self.least * (self.width - len(own) + len(set(own))) - 1e-6
 
-    def __call__(self, mine: bytes, at: int, its: bytes, at_other: int) -> tuple[int, int, float] | None:
-        if mine == its and at == at_other:
-            return 0, len(mine) // 2 - 1, 1.0
-        key = (mine, at, its, at_other)
-        if key not in self.seen:
-            own, other = array("H", mine).tolist(), array("H", its).tolist()
-            if len(set(own) & set(other)) < self.fewest(own):
-                self.seen[key] = None
-                return None
-            start, end, alike = common_part(own, other, at, at_other, 2 * SHINGLE)
-            whole = alike >= self.least and end - start + 1 >= self.width
-            self.seen[key] = (start, end, alike) if whole else longest_part(own, other, at, at_other, self.width, self.least)
-        return self.seen[key]
-
-
-def _with_earliest(windows: DataFrame, width: int, least: float) -> DataFrame:
-    """Compare all windows of a key with its first one; ``part`` is null where they don't match."""
-    earliest = windows.groupBy("key").agg(F.min(F.struct("doc_id", "places", "at", "shingles")).alias("e"), F.max("doc_id").alias("last_id"))
-    earliest = earliest.where("last_id != e.doc_id").select("key", *(F.col(f"e.{c}").alias(f"other_{c}") for c in ("doc_id", "places", "at", "shingles")))
-    # Read back from storage, the join can split a passage that very many documents hold.
-    earliest = stored(earliest, "earliest-passages")
-
-    def compare(ids: pa.Array, at: pa.Array, own: pa.Array, other_ids: pa.Array, at_other: pa.Array, other: pa.Array) -> pa.Array:
-        alike = _Comparison(width, least)
-        columns = zip(*(c.to_pylist() for c in (ids, at, own, other_ids, at_other, other)))
-        parts = [alike(mine, a, its, b) if i != j else None for i, a, mine, j, b, its in columns]
-        return pa.array([p and dict(zip(("start", "end", "alike"), p)) for p in parts], pa.struct({"start": pa.int64(), "end": pa.int64(), "alike": pa.float64()}))
-
-    shared = F.arrow_udf(compare, "start bigint, end bigint, alike double")("doc_id", "at", "shingles", "other_doc_id", "other_at", "other_shingles")
-    others = windows.join(earliest, "key").where("doc_id != other_doc_id OR places != other_places OR at != other_at")
-    compared = others.select(*windows.columns, F.col("other_doc_id").alias("earlier_id"), shared.alias("part"))
-    # Only windows without a match are compared again.
-    unmatched = (F.when(F.col("part").isNull(), F.col(c)).alias(c) for c in ("key", "at", "shingles"))
-    return stored(compared.select("doc_id", "earlier_id", "places", "part", *unmatched), "compared-passages")
-
-
-def _among_themselves(windows: DataFrame, width: int, least: float) -> DataFrame:
-    """Compare all windows of each key with each other; a key with very many is dealt to tasks by pairs of its portions."""
-    sizes = windows.groupBy("key").agg(F.ceil(F.count("*") / GATHERED).alias("portions"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-    dealt = windows.join(sizes.where("a != b").drop("a", "b"), "key").withColumn("own", F.pmod(F.xxhash64("doc_id", "places", "at"), "portions"))
-    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("portions") - 1)))
-    dealt = dealt.select(*windows.columns, "own", F.least("own", "with").alias("low"), F.greatest("own", "with").alias("high"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        alike, rows, found = _Comparison(width, least), sorted(table.to_pylist(), key=lambda r: r["doc_id"]), []
-        contents = [np.frombuffer(r["shingles"], "<u2") for r in rows]
-        shingles, column, times = np.unique(np.concatenate([np.unique(c) for c in contents]), return_inverse=True, return_counts=True)
-        holds = np.zeros((len(rows), len(shingles)), np.float32)
-        holds[np.repeat(np.arange(len(rows)), [len(np.unique(c)) for c in contents]), column] = 1
-        holds = holds[:, times > 1]
-        enough = holds @ holds.T >= np.array([alike.fewest(c.tolist()) for c in contents])[:, None]
-        ids, own = np.array([r["doc_id"] for r in rows]), np.array([r["own"] for r in rows])
-        for i, row in enumerate(rows):
-            earlier = enough[i] & (ids < ids[i])
-            if row["low"] != row["high"]:
-                earlier &= own != own[i]
-            for other in (rows[j] for j in np.flatnonzero(earlier)):
-                if part := alike(row["shingles"], row["at"], other["shingles"], other["at"]):
-                    found.append((row["doc_id"], other["doc_id"], row["places"], *part))
-                    break
-        kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.float64()]
-        names = ["doc_id", "earlier_id", "places", "start", "end", "alike"]
-        return pa.table([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)], names=names)
 
-    return dealt.groupBy("key", "low", "high").applyInArrow(compare, PART)
+def _windows(texts: DataFrame, width: int, folder: str, shards: int) -> DataFrame:
+    """All windows whose least shingles other texts have too, in the texts' order; their shingles go to files."""
 
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file, end = uuid.uuid4().int >> 65, 0
+        files, where = file_system(f"{folder}/texts")
+        files.create_dir(where, recursive=True)
+        with files.open_output_stream(f"{where}/{file}") as out:
+            for batch in batches:
+                for ids, block in _blocks(batch):
+                    found = _Windows(block, width)
+                    shingles = np.zeros(len(found.hashes) + len(block), "<u2")
+                    shingles[np.arange(len(found.hashes)) + found.text] = np.maximum(mixed(found.hashes, 99) >> np.uint64(48), 1)
+                    out.write(shingles.tobytes())
+                    known = [_look_up(f"{folder}/least", shards, keys) >= 0 for _, keys, *_ in found.functions]
+                    keys, at, first, last = (np.concatenate(c) for c in zip(*found.pairs(known)))
+                    order = np.argsort(at, kind="stable")
+                    keys, at, first, last = keys[order], at[order], first[order], last[order]
+                    text = found.text[at]
+                    columns = (keys, ids[text], np.full(len(at), file), end + at + text, found.word[at].astype(np.int32), ((at - first << 16) + last - first + 1).astype(np.int32))
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "doc_id", "file", "at", "place", "around"])
+                    end += len(shingles)
+
+    return stored(texts.mapInArrow(emit, WINDOW), "passage-windows")
+
+
+def _with_earliest(windows: DataFrame, width: int, least: float, folder: str) -> DataFrame:
+    """Compare the windows with the earliest document of their key, each text from its start.
+
+    Returns the parts found and, with a null ``start``, the windows that no part covers.
+    """
+    earliest = windows.groupBy("key").agg(F.min(F.struct("doc_id", "file", "at", "around")).alias("e"), F.max("doc_id").alias("last_id"))
+    shards = _write_index(earliest.where("last_id != e.doc_id").select("key", "e.*"), f"{folder}/earliest")
 
-def _matches(windows: DataFrame, width: int, least: float) -> DataFrame:
-    """For each window that matches one of an earlier document with its key: where, and how well.
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        alike = _Comparison(f"{folder}/texts", width, least)
+        for batch in batches:
+            columns = {name: batch.column(name).to_numpy() for name in batch.schema.names}
+            others = _rows_of(f"{folder}/earliest", shards, columns["key"], ("doc_id", "file", "at", "around"))
+            here = np.flatnonzero((others["found"]) & (others["doc_id"] != columns["doc_id"]))
+            own = zip(here.tolist(), *(columns[c][here].tolist() for c in ("file", "at", "around", "place")), *(others[c][here].tolist() for c in ("doc_id", "file", "at", "around")))
+            parts, missed, text, first, last = [], [], None, 0, -1
+            for row, file, at, around, place, *other in own:
+                if text != (file, at - place):
+                    text, first, last = (file, at - place), 0, -1
+                start = place - (around >> 16)
+                if first <= start and start + (around & 0xFFFF) - 1 <= last:
+                    continue
+                if part := alike((file, at, around), tuple(other[1:])):
+                    start, end = place + part[0], place + part[1]
+                    parts.append((row, other[0], start, end, part[2]))
+                    first, last = (min(first, start), max(last, end)) if start <= last + 1 and end >= first - 1 else (start, end)
+                else:
+                    missed.append(row)
+            yield from _compared(batch, parts, missed, columns)
+
+    return stored(windows.mapInArrow(compare, f"{WINDOW}, earlier_id bigint, start bigint, end bigint, alike double"), "compared-passages")
+
+
+def _compared(batch: pa.RecordBatch, parts: list[tuple], missed: list[int], columns: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The parts found in a batch of windows, and the missed windows whose place no part of their text covers."""
+    rows, earlier, starts, ends, alike = (np.array(c) for c in zip(*parts)) if parts else (np.zeros(0, np.int64),) * 5
+    at, place, file = columns["at"], columns["place"], columns["file"]
+    missed = np.array(missed, np.int64)
+    if len(parts) and len(missed):
+        # Places in files tell texts apart. The furthest end of the parts that start before a place decides.
+        begins, stops = at[rows] - place[rows] + starts, at[rows] - place[rows] + ends
+        covered = np.zeros(len(missed), bool)
+        for one in np.unique(file[missed]):
+            own, order = np.flatnonzero(file[missed] == one), np.flatnonzero(file[rows] == one)
+            order = order[np.argsort(begins[order], kind="stable")]
+            furthest = np.concatenate([[-1], np.maximum.accumulate(stops[order])]) if len(order) else np.array([-1])
+            covered[own] = furthest[np.searchsorted(begins[order], at[missed[own]], "right")] >= at[missed[own]]
+        missed = missed[~covered]
+    none = len(missed)
+    found = [pa.array(np.concatenate([c, np.zeros(none, c.dtype)]), mask=np.arange(len(rows) + none) >= len(rows)) for c in (earlier, starts, ends)]
+    found.append(pa.array(np.concatenate([alike.astype(float), np.zeros(none)])))
+    kept = batch.take(pa.array(np.concatenate([rows, missed]).astype(np.int64)))
+    yield pa.RecordBatch.from_arrays([*kept.columns, *found], names=[*batch.schema.names, "earlier_id", "start", "end", "alike"])
+
+
+def _with_all(missed: DataFrame, windows: DataFrame, width: int, least: float, folder: str) -> DataFrame:
+    """Compare windows with all earlier documents of their key, matched ones too; those of a key are dealt to tasks in portions."""
+    shards = _write_index(missed.select("key").distinct(), f"{folder}/missed")
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_look_up(f"{folder}/missed", shards, batch.column(0).to_numpy().view("<u8")) >= 0))
+
+    others = stored(windows.mapInArrow(wanted, WINDOW), "missed-keys")
+    portions = others.groupBy("key").agg(F.ceil(F.count("*") / GATHERED).alias("portions"))
+    dealt = others.join(portions, "key").withColumn("portion", F.pmod(F.xxhash64("doc_id", "at"), "portions")).drop("portions")
+    everywhere = missed.join(portions, "key").withColumn("portion", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("portions") - 1))).drop("portions")
+
+    def compare(own: pa.Table, others: pa.Table) -> pa.Table:
+        alike, found = _Comparison(f"{folder}/texts", width, least), []
+        others = sorted(zip(*(others[c].to_pylist() for c in ("doc_id", "file", "at", "around"))))
+        sets = [np.unique(alike.around(*o[1:])[0]) for o in others]
+        shingles, holder = np.concatenate([np.zeros(0, "<u2"), *sets]), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        for doc_id, file, at, around, place in zip(*(own[c].to_pylist() for c in ("doc_id", "file", "at", "around", "place"))):
+            mine = alike.around(file, at, around)[0]
+            shared = np.bincount(holder[np.isin(shingles, mine)], minlength=len(others))
+            for number in np.flatnonzero(shared >= alike.fewest(mine.tolist())):
+                if others[number][0] >= doc_id:
+                    break
+                if part := alike((file, at, around), others[number][1:]):
+                    found.append((doc_id, others[number][0], place + part[0], place + part[1], part[2]))
+                    break
+        kinds = [pa.int64()] * 4 + [pa.float64()]
+        return pa.table([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)], names=["doc_id", "earlier_id", "start", "end", "alike"])
 
-    Comparing with the first window settles a passage that many documents hold.
-    That is repeated for those left, as long as it settles half of them.
-    """
-    found, before = [], None
-    while True:
-        compared = _with_earliest(windows, width, least)
-        found.append(compared.where("part IS NOT NULL").select("doc_id", "earlier_id", "places", "part.*"))
-        windows = compared.where("part IS NULL").select(*windows.columns)
-        left, most = windows.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a != b").agg(F.sum("n"), F.max("n")).first()
-        if not left:
-            break
-        if most <= GATHERED or before and left > before / 2:
-            found.append(stored(_among_themselves(windows, width, least), "later-passages"))
-            break
-        before = left
-    return functools.reduce(DataFrame.unionByName, found)
+    return everywhere.groupBy("key", "portion").cogroup(dealt.groupBy("key", "portion")).applyInArrow(compare, PART)
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: float = 0.8) -> DataFrame:
@@ -313,37 +444,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: floa
     width = min_words - SHINGLE + 1
     folder = shared_folder(docs.sparkSession, "passage-index")
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    shards = _repeated_keys(texts, width, folder)
-
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indexes = {}
-
-        def repeated(keys: np.ndarray) -> np.ndarray:
-            own, known = keys.view("<i8") % shards if shards else keys, np.zeros(len(keys), bool)
-            for shard in np.unique(own) if shards else ():
-                index = indexes.get(shard) or indexes.setdefault(shard, load_arrays(f"{folder}/shard-{shard}"))
-                here = np.flatnonzero(own == shard)
-                numbers = perfect_hash.look_up(index, keys[here])
-                prints = (mixed(keys[here], 5) >> np.uint64(32)).astype(np.uint32)
-                known[here] = (numbers >= 0) & (index["prints"][numbers] == prints)
-            return known
-
-        for batch in batches:
-            for ids, block in _blocks(batch):
-                found = _Windows(block, width)
-                short = (mixed(found.hashes, 99) >> np.uint64(48)).astype("<u2")
-                for keys, centres, first, last in found.pairs([repeated(k) for _, k, *_ in found.functions]):
-                    # Windows of one text with the same key and shingles are one, in several places.
-                    places = {}
-                    for key, text, place, at, a, b in zip(*(x.tolist() for x in (keys, found.text[first], found.word[first], centres - first, first, last))):
-                        places.setdefault((key, text, at, short[a : b + 1].tobytes()), []).append(place)
-                    key, text, at, around = zip(*places) if places else ((),) * 4
-                    columns = [pa.array(key, pa.int64()), pa.array(ids[list(text)], pa.int64()), pa.array(places.values(), pa.list_(pa.int64()))]
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array(at, pa.int64()), pa.array(around, pa.binary())], names=["key", "doc_id", "places", "at", "shingles"])
-
-    windows = stored(texts.mapInArrow(emit, WINDOW), "passage-windows")
-    parts = _matches(windows, width, min_similarity).withColumn("place", F.explode("places"))
-    parts = parts.select("doc_id", "earlier_id", (F.col("place") + F.col("start")).alias("start"), (F.col("place") + F.col("end")).alias("end"), "alike")
+    windows = _windows(texts, width, folder, _repeated_least(texts, width, folder))
+    compared = _with_earliest(windows, width, min_similarity, folder)
+    missed = compared.where("start IS NULL").select(*windows.columns)
+    parts = compared.where("start IS NOT NULL").select("doc_id", "earlier_id", "start", "end", "alike")
+    parts = parts.unionByName(_with_all(missed, windows, width, min_similarity, folder))
     parts = parts.groupBy("doc_id", "start", "end").agg(F.min("earlier_id").alias("earlier_id"), F.min("alike").alias("alike"))
     before = Window.partitionBy("doc_id").orderBy("start", "end")
     opens = F.coalesce(F.col("start") > F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1)) + SHINGLE, F.lit(True))

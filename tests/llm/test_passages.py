@@ -119,3 +119,22 @@ def test_passage_whose_earliest_holder_has_only_a_part(spark):
         passage = _prose(rng, 50)
         triples.append(tuple(_prose(rng, 30) + part + _prose(rng, 30) for part in (passage[:45], passage, passage)))
     assert all(_found(spark, triples))
+
+
+def test_passage_like_a_later_copy_only(spark):
+    rng, triples = random.Random(8), []
+    for _ in range(100):
+        first = _prose(rng, 60)
+        second, third = list(first), list(first)
+        second[19] = third[19] = "changed"
+        third[39] = "too"
+        triples.append(tuple(_prose(rng, 30) + passage + _prose(rng, 30) for passage in (first, second, third)))
+    assert sum(_found(spark, triples)) >= 98
+
+
+def test_texts_of_one_passage_and_copies_of_whole_texts(spark):
+    rng = random.Random(9)
+    whole, part = _prose(rng, 400), _prose(rng, 50)
+    rows = [(i, " ".join(words), 1, "x") for i, words in enumerate([whole, whole, part, whole + part, part[1:], whole[200:] + part])]
+    got = sorted((r.doc_id, r.first_word, r.last_word, r.earlier_id) for r in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == [(1, 0, 399, 0), (3, 0, 449, 0), (5, 0, 249, 0)]
