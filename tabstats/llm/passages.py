@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,15 +36,18 @@ SHINGLE, BLOCK = 5, 500_000
 FUNCTIONS, PAIRS = 4, ((0, 1), (0, 2), (0, 3), (1, 2), (1, 3), (2, 3))
 #: Keys of an index shard, on average.
 SHARD_KEYS = 1 << 20
-#: Windows of one key that a task compares with the unmatched ones at a time.
-GATHERED = 200
+#: Windows of one key that are compared with the unmatched ones at a time, and windows that a task gets, on average.
+GATHERED, DEALT = 500, 50_000
 #: A window: its least shingle's place in a file of shingles and in its text, and what lies around (shingles before it, then all, 16 bits each).
 WINDOW = "key bigint, doc_id bigint, file bigint, at bigint, place int, around int"
 PART = "doc_id bigint, earlier_id bigint, start bigint, end bigint, alike double"
 
 
 def shingles_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text number and first word of every shingle of the texts."""
+    """Hash, text number and first word of every shingle of the texts.
+
+    Where one shingle follows itself, as in a word written many times, each one counts by itself.
+    """
     words, edges = word_hashes(texts)
     text = np.repeat(np.arange(len(texts)), np.diff(edges))
     n = max(0, len(words) - SHINGLE + 1)
@@ -51,8 +55,10 @@ def shingles_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nda
     hashes = np.zeros(n, np.uint64)
     for i in range(SHINGLE):
         hashes = hashes * np.uint64(0xD6E8FEB86659FD93) + words[i : i + n]
-    text = text[:n][whole]
-    return hashes[whole], text, np.flatnonzero(whole) - edges[text]
+    text, hashes, number = text[:n][whole], hashes[whole], np.arange(whole.sum())
+    begins = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])])[: len(hashes)]
+    repeats = number - np.maximum.accumulate(np.where(begins, number, 0))
+    return hashes + repeats.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), text, np.flatnonzero(whole) - edges[text]
 
 
 def compact_windows(values: np.ndarray, text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -359,8 +365,8 @@ def _with_earliest(windows: DataFrame, width: int, least: float, folder: str) ->
             for row, file, at, around, place, *other in own:
                 if text != (file, at - place):
                     text, first, last = (file, at - place), 0, -1
-                start = place - (around >> 16)
-                if first <= start and start + (around & 0xFFFF) - 1 <= last:
+                before, after = around >> 16, (around & 0xFFFF) - (around >> 16) - 1
+                if first <= place - min(before, width // 2) and place + min(after, width // 2) <= last:
                     continue
                 if part := alike((file, at, around), tuple(other[1:])):
                     start, end = place + part[0], place + part[1]
@@ -400,32 +406,100 @@ def _with_all(missed: DataFrame, windows: DataFrame, width: int, least: float, f
     shards = _write_index(missed.select("key").distinct(), f"{folder}/missed")
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = _Comparison(f"{folder}/texts", width, least)
         for batch in batches:
-            yield batch.filter(pa.array(_look_up(f"{folder}/missed", shards, batch.column(0).to_numpy().view("<u8")) >= 0))
-
-    others = stored(windows.mapInArrow(wanted, WINDOW), "missed-keys")
+            batch = batch.filter(pa.array(_look_up(f"{folder}/missed", shards, batch.column(0).to_numpy().view("<u8")) >= 0))
+            around = (texts.around(*window) for window in zip(*(batch.column(c).to_pylist() for c in ("file", "at", "around"))))
+            content = np.array([xxhash.xxh3_64_intdigest(shingles.tobytes(), before) for shingles, before in around], np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(content.view("<i8"))], names=[*batch.schema.names, "content"])
+
+    # Of windows with the same shingles around them, all but the earliest are settled.
+    kinds = stored(windows.mapInArrow(wanted, f"{WINDOW}, content bigint"), "missed-keys").groupBy("key", "content")
+    kinds = stored(kinds.agg(F.min(F.struct("doc_id", "file", "at", "around")).alias("e")).select("key", "content", "e.*"), "missed-contents")
+    firsts = kinds.select("key", "content", F.col("doc_id").alias("earlier_id"))
+    missed = stored(missed.mapInArrow(wanted, f"{WINDOW}, content bigint").join(firsts, ["key", "content"]), "missed-passages")
+    start = F.col("place") - F.shiftright("around", 16)
+    end = start + F.col("around").bitwiseAND(0xFFFF) - 1
+    equal = missed.where("earlier_id < doc_id").select("doc_id", "earlier_id", start.cast("bigint").alias("start"), end.cast("bigint").alias("end"), F.lit(1.0).alias("alike"))
+
+    missed, others = missed.where("earlier_id = doc_id").select(*windows.columns), kinds.drop("content")
+    tasks = kinds.count() // DEALT + 1
     portions = others.groupBy("key").agg(F.ceil(F.count("*") / GATHERED).alias("portions"))
-    dealt = others.join(portions, "key").withColumn("portion", F.pmod(F.xxhash64("doc_id", "at"), "portions")).drop("portions")
-    everywhere = missed.join(portions, "key").withColumn("portion", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("portions") - 1))).drop("portions")
-
-    def compare(own: pa.Table, others: pa.Table) -> pa.Table:
-        alike, found = _Comparison(f"{folder}/texts", width, least), []
-        others = sorted(zip(*(others[c].to_pylist() for c in ("doc_id", "file", "at", "around"))))
-        sets = [np.unique(alike.around(*o[1:])[0]) for o in others]
-        shingles, holder = np.concatenate([np.zeros(0, "<u2"), *sets]), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-        for doc_id, file, at, around, place in zip(*(own[c].to_pylist() for c in ("doc_id", "file", "at", "around", "place"))):
+    task = F.pmod(F.xxhash64("key", "portion"), F.lit(tasks).cast("bigint"))
+    dealt = others.join(portions, "key").withColumn("portion", F.pmod(F.xxhash64("doc_id", "at"), "portions")).drop("portions").withColumn("task", task)
+    everywhere = missed.join(portions, "key").withColumn("portion", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("portions") - 1))).drop("portions").withColumn("task", task)
+
+    def compare(missed: pa.Table, others: pa.Table) -> pa.Table:
+        alike, found, groups = _Comparison(f"{folder}/texts", width, least), [], {}
+        columns = ("key", "portion", "doc_id", "file", "at", "around")
+        for key, portion, *other in sorted(zip(*(others[c].to_pylist() for c in columns))):
+            groups.setdefault((key, portion), []).append(tuple(other))
+        current = None
+        for key, portion, doc_id, file, at, around, place in sorted(zip(*(missed[c].to_pylist() for c in (*columns, "place")))):
+            if current != (key, portion):
+                current = key, portion
+                near = groups.get(current, [])
+                alike_ones = _Shared([alike.around(*other[1:])[0] for other in near], width, least)
             mine = alike.around(file, at, around)[0]
-            shared = np.bincount(holder[np.isin(shingles, mine)], minlength=len(others))
-            for number in np.flatnonzero(shared >= alike.fewest(mine.tolist())):
-                if others[number][0] >= doc_id:
+            for number in alike_ones(mine).tolist():
+                if near[number][0] >= doc_id:
                     break
-                if part := alike((file, at, around), others[number][1:]):
-                    found.append((doc_id, others[number][0], place + part[0], place + part[1], part[2]))
+                if part := alike((file, at, around), near[number][1:]):
+                    found.append((doc_id, near[number][0], place + part[0], place + part[1], part[2]))
                     break
         kinds = [pa.int64()] * 4 + [pa.float64()]
         return pa.table([pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds)], names=["doc_id", "earlier_id", "start", "end", "alike"])
 
-    return everywhere.groupBy("key", "portion").cogroup(dealt.groupBy("key", "portion")).applyInArrow(compare, PART)
+    return equal.unionByName(everywhere.groupBy("task").cogroup(dealt.groupBy("task")).applyInArrow(compare, PART))
+
+
+def _dense(shared: np.ndarray, recurs: np.ndarray, width: int, least: float) -> np.ndarray:
+    """For each row, whether some part of ``width`` places or more holds the share ``least`` of shared ones.
+
+    Places that are not shared but whose shingle stood there before count for neither side.
+    """
+    above = np.zeros((len(shared), shared.shape[1] + 1), np.float32)
+    above[:, 1:] = np.where(shared, 1 - least, np.where(recurs, 0, -least))
+    # The sum must not fall from the part's start to its end.
+    sums = np.cumsum(above, axis=1)
+    lowest = np.minimum.accumulate(sums[:, : max(0, sums.shape[1] - width)], axis=1)
+    return (sums[:, width:] >= lowest - 1e-3).any(axis=1)
+
+
+def _recurring(window: np.ndarray) -> np.ndarray:
+    """Where a shingle stands that stood there before."""
+    recurs = np.ones(len(window), bool)
+    recurs[np.unique(window, return_index=True)[1]] = False
+    return recurs
+
+
+class _Shared:
+    """Which of some windows may have a part that is like one of another window."""
+
+    def __init__(self, windows: list[np.ndarray], width: int, least: float):
+        self._width, self._least, longest = width, least, max(map(len, windows), default=0)
+        # Rows of equal length; 0 is no shingle.
+        self._windows = np.array([np.pad(w, (0, longest - len(w))) for w in windows], np.uint16).reshape(len(windows), longest)
+        self._recurs = np.array([np.pad(_recurring(w), (0, longest - len(w))) for w in windows], bool).reshape(len(windows), longest)
+        rows, places = np.nonzero(self._windows)
+        order = np.argsort(self._windows[rows, places], kind="stable")
+        self._holders, self._shingles = rows[order], self._windows[rows, places][order]
+
+    def __call__(self, window: np.ndarray) -> np.ndarray:
+        known = np.zeros(1 << 16, bool)
+        known[window] = True
+        its, recurs = known[self._windows], _recurring(window)
+        shorter = max(1, int(self._least * (self._width - recurs.sum())))
+        rows = np.flatnonzero(_dense(its, self._recurs, shorter, self._least))
+        first, end = np.searchsorted(self._shingles, window), np.searchsorted(self._shingles, window, "right")
+        n = end - first
+        places = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        own = np.zeros((len(its), len(window)), bool)
+        own[self._holders[places], np.repeat(np.arange(len(window)), n)] = True
+        rows = rows[_dense(own[rows], recurs, self._width, self._least)]
+        # Of two parts, the smaller one shares even more.
+        even = 2 * self._least / (1 + self._least)
+        return rows[_dense(own[rows], recurs, self._width, even) | _dense(its[rows], self._recurs[rows], shorter, even)]
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, min_similarity: float = 0.8) -> DataFrame:
