@@ -289,13 +289,13 @@ class _Comparison:
         same = own[at - left : at + right] == its[there - left : there + right]
         shared = np.flatnonzero(same)
         # The stretch around the place without long gaps, then the one without any.
-        for gap in (2 * SHINGLE + 1, 1):
+        for gap in (2 * SHINGLE + 1, 1) if len(shared) >= self.least * self.width else ():
             breaks = np.flatnonzero(np.diff(shared) > gap) + 1
             number = np.searchsorted(shared, left)
             after = np.searchsorted(breaks, number, "right")
             first = breaks[after - 1] if after else 0
             last = (breaks[after] if after < len(breaks) else len(shared)) - 1
-            length = shared[last] - shared[first] + 1 if len(shared) else 0
+            length = shared[last] - shared[first] + 1
             if length >= self.width and last - first + 1 >= self.least * (2 * length - (last - first + 1)):
                 return int(shared[first] - left), int(shared[last] - left), float((last - first + 1) / (2 * length - (last - first + 1)))
         return self._nearby(mine, other)
@@ -477,10 +477,15 @@ class _Shared:
     """Which of some windows may have a part that is like one of another window."""
 
     def __init__(self, windows: list[np.ndarray], width: int, least: float):
-        self._width, self._least, longest = width, least, max(map(len, windows), default=0)
+        self._width, self._least = width, least
         # Rows of equal length; 0 is no shingle.
-        self._windows = np.array([np.pad(w, (0, longest - len(w))) for w in windows], np.uint16).reshape(len(windows), longest)
-        self._recurs = np.array([np.pad(_recurring(w), (0, longest - len(w))) for w in windows], bool).reshape(len(windows), longest)
+        self._windows = np.zeros((len(windows), max(map(len, windows), default=0)), np.uint16)
+        for row, window in zip(self._windows, windows):
+            row[: len(window)] = window
+        order = np.argsort(self._windows, axis=1, kind="stable")
+        ordered = np.take_along_axis(self._windows, order, axis=1)
+        self._recurs = np.zeros(self._windows.shape, bool)
+        np.put_along_axis(self._recurs, order[:, 1:], (ordered[:, 1:] == ordered[:, :-1]) & (ordered[:, 1:] > 0), axis=1)
         rows, places = np.nonzero(self._windows)
         order = np.argsort(self._windows[rows, places], kind="stable")
         self._holders, self._shingles = rows[order], self._windows[rows, places][order]
