@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabstats.plans import catalogue, collaborations, conversion, day_summaries, exports, film_jobs, line_profiles, line_views
+from tabstats.plans import catalogue, collaborations, conversion, day_summaries, exports, film_jobs, line_profiles, line_views, master_records
 from tabstats.sources.scratch import scratch_folder
 from tabstats.sources.tables import read_table
 
@@ -242,6 +242,10 @@ def conversion_differences(spark: SparkSession, folder: str) -> DataFrame:
     return exports.conversion_differences(film_csv(spark, folder), film_exports(spark, folder))
 
 
+def film_master_records(spark: SparkSession, folder: str) -> DataFrame:
+    return master_records.film_master_records(film_csv(spark, folder), film_exports(spark, folder))
+
+
 def report_history(spark: SparkSession, folder: str) -> DataFrame:
     return exports.report_history(film_lines(spark, folder))
 

@@ -1,5 +1,6 @@
 """The film analyses kept current while TSV export files keep arriving."""
 
+from tabstats.streaming.corrected_reports import start_corrected_reports_stream
 from tabstats.streaming.film_load import loaded_films, start_film_load_stream
 from tabstats.streaming.film_stream import (
     latest_snapshot,
@@ -15,6 +16,7 @@ __all__ = [
     "loaded_films",
     "read_line_stream",
     "start_actor_employment_stream",
+    "start_corrected_reports_stream",
     "start_export_day_totals_stream",
     "start_film_load_stream",
     "start_film_reports_stream",
