@@ -18,7 +18,7 @@ from tabstats.llm.nearest_neighbours import nearest_neighbours
 from tabstats.llm.packing import pack_documents
 from tabstats.llm.passages import repeated_passages
 from tabstats.llm.phrases import collocations
-from tabstats.llm.quality import judge_quality
+from tabstats.llm.quality import judge_labels, judge_quality
 from tabstats.llm.simhash import simhash_groups
 from tabstats.llm.source_audit import source_divergence
 from tabstats.llm.storage import shared_folder
@@ -72,10 +72,15 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every document is clean, judged by its text and its site."""
-    judged = judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    judged = judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"), columns=["doc_id"])
     return judged.select("doc_id", "quality.*")
 
 
+def labels_and_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality as the other documents' labels suggest it, beside its own label."""
+    return judge_labels(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
 def passages_of_earlier_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of over 50 words that a document with a smaller doc_id holds too."""
     return repeated_passages(_table(spark, folder, "documents"), min_words=50, min_similarity=0.8)

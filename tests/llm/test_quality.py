@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import math
 import random
 
-from tabstats.llm.quality import judge_quality
+import pytest
+
+from tabstats.llm.quality import judge_labels, judge_quality
 
 SCHEMA = "doc_id bigint, text string, source string, lang string, quality int, site_share int"
 
@@ -38,3 +41,35 @@ def test_sparse_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     assert [r.quality.kept for r in judge_quality(table, none).collect()] == [True, True]
     assert judge_quality(table.where("doc_id > 5"), none).collect() == []
+
+
+def test_a_site_is_judged_by_its_other_documents(spark):
+    """Evidence speaks against both documents: alone at their sites, that must not count twice."""
+    labels = spark.createDataFrame([(i, int(i > 20), 0) for i in range(100)], "doc_id bigint, quality int, toxic int")
+    rows = [(i, "good fine word" if i > 20 else "bad dull word", "big", "en", 1, 1) for i in range(100)]
+    rows += [(200, "bad dull word", "one", "en", 1, 1), (201, "bad dull word", "two", "en", 1, 1)]
+    got = {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, SCHEMA), labels, columns=["doc_id"]).collect()}
+    p = {i: 1 / (1 + math.exp(-r.quality.evidence)) for i, r in got.items()}
+    overall = sum(p.values()) / len(p)
+    assert got[200].quality.site_share == pytest.approx(overall) and got[200].quality.p_clean == pytest.approx(p[200], rel=1e-6)
+    assert got[50].quality.site_share > overall
+
+
+def test_a_label_has_no_say_in_its_own_verdict(spark, odd_texts):
+    """All texts and labels are made up for the test; every tenth label is wrong."""
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice(("fine", "good", "clear") if i % 2 else ("SPAM", "BUY", "!!")) + f" w{rng.randrange(50)}" for _ in range(20)) for i in range(400)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(1000, texts[7])] + [(2000 + i, t) for i, t in enumerate(odd_texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = [(i, (i % 2) ^ (i % 10 == 3)) for i in range(400)] + [(1000, 0), (2000, 1), (2001, None), (9999, 1)]
+
+    def verdicts(labels):
+        return {r.doc_id: r for r in judge_labels(docs, spark.createDataFrame(labels, "doc_id bigint, quality int")).collect()}
+
+    got = verdicts(labels)
+    assert len(got) == len(rows) and all(r.clean == (r.score >= 0.5) for r in got.values())
+    assert all(got[i].clean == bool(i % 2) for i in range(400)) and got[3].label == 0
+    assert [(got[i].score, got[i].clean) for i in (2000, 2001, 2002)] == [(0.0, False)] * 3 and got[2001].label is None
+    # Other labels for one text, or none, leave its score as it was.
+    changed = verdicts([(i, None if i == 7 else 1 if i == 1000 else q) for i, q in labels])
+    assert changed[7].score == got[7].score == changed[1000].score and changed[7].label is None
