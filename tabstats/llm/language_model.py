@@ -13,6 +13,7 @@ then the successor in it; both are smoothed with the words' own frequencies.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,8 @@ PARTS, CODE_BITS, STEPS = 16, 28, 20
 PRIOR = 2.0
 #: Characters of text that are hashed at a time, and words that are counted together.
 BLOCK, GATHERED = 2_000_000, 3_000_000
+#: Characters of training text for each file of a level, and files that a worker keeps open.
+SHARD_TEXT, OPEN_FILES = 16_000_000, 1024
 
 
 def tokens_of(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,11 +78,20 @@ def _exact(code: np.ndarray) -> np.ndarray:
     return 10.0 ** (np.arange(256) / -STEPS)[code]
 
 
+@functools.lru_cache(maxsize=OPEN_FILES)
+def _file(path: str) -> dict[str, np.ndarray] | None:
+    """The arrays of a file, which never changes once written; None if nothing fell to it."""
+    try:
+        return load_arrays(path)
+    except FileNotFoundError:
+        return None
+
+
 class _Level:
     """Files of one level, opened when first needed."""
 
     def __init__(self, folder: str, name: str, shards: int):
-        self.path, self.shards, self._open = f"{folder}/{name}", shards, {}
+        self.path, self.shards = f"{folder}/{name}", shards
 
     def look_up(self, keys: np.ndarray, search) -> None:
         """Call ``search`` with each shard's arrays and where the keys that belong to it stand."""
@@ -87,13 +99,8 @@ class _Level:
         order = np.argsort(own, kind="stable")
         edges = np.searchsorted(own[order], np.arange(self.shards + 1, dtype=np.uint64))
         for shard in np.flatnonzero(np.diff(edges)):
-            if shard not in self._open:
-                try:
-                    self._open[shard] = load_arrays(f"{self.path}-{shard}")
-                except FileNotFoundError:
-                    self._open[shard] = None
-            if self._open[shard]:
-                search(self._open[shard], order[edges[shard] : edges[shard + 1]])
+            if arrays := _file(f"{self.path}-{shard}"):
+                search(arrays, order[edges[shard] : edges[shard + 1]])
 
 
 def _sequence(arrays: dict[str, np.ndarray], prefix: str) -> dict[str, np.ndarray]:
@@ -237,11 +244,12 @@ def score_texts(docs: DataFrame, training: Column, shards: int = 0) -> DataFrame
     plus one) and ``score`` (by the bigram model). A null or empty text is its
     end alone. Rows for which ``training`` is null don't train. Repeated rows
     count again; other columns stay as they are; an empty table gives an empty
-    result. ``shards`` is the number of files of a level, by default the
-    session's number of shuffle partitions.
+    result. ``shards`` is the number of files of a level; by default it
+    grows with the training text, so that the counts joined by one task don't.
     """
-    shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    model = train(docs.where(training), shards)
+    known = docs.where(training)
+    shards = shards or (known.agg(F.sum(F.length("text").cast("bigint"))).first()[0] or 0) // SHARD_TEXT + 1
+    model = train(known, shards)
 
     def score(column: pa.Array) -> pa.Array:
         levels = model.levels()

@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tabstats.llm import elias_fano
+from tabstats.llm import elias_fano, language_model
 from tabstats.llm.language_model import score_texts
+from tabstats.llm.words import word_hashes
 
 SCHEMA = "doc_id bigint, text string, model int, score string"
 
@@ -49,12 +50,36 @@ def test_scores(spark, odd_texts):
     assert np.mean(gains) > 0.5
 
 
-def test_probabilities_add_up(spark):
-    words = [f"w{i}" for i in range(40)]
-    rng = random.Random(1)
-    rows = [(0, " ".join(rng.choice(words[:30]) for _ in range(2000)))] + [(i + 1, f"w3 {w}") for i, w in enumerate(words)] + [(99, "w3")]
+def test_probabilities_add_up(spark, monkeypatch):
+    """What may follow a word, the text's end among it, has a probability of one in all."""
+    rng, words = random.Random(1), [f"w{i}" for i in range(30)]
+    text = " ".join(rng.choice(words) for _ in range(2000))
+    model = language_model.train(spark.createDataFrame([(text,)], "text string"), 3)
+    followers, _ = word_hashes([" ".join(words)])
+    tokens = np.append(followers, language_model.END)
+    for context in (followers[3], followers[7], language_model.START):
+        each = tokens, np.full(len(tokens), context), np.arange(len(tokens) + 1)
+        monkeypatch.setattr(language_model, "tokens_of", lambda texts: each)
+        own = language_model._scores(model, model.levels(), [])[3]
+        # Stored logarithms are rounded to a twentieth.
+        assert abs((10**own).sum() - 1) < 0.06
+
+
+def test_sparse_training(spark):
+    rows = [(0, "w1 w2"), (1, "w3"), (2, None)]
     table = spark.createDataFrame(rows, "doc_id int, text string")
-    scores = {r.text: r.model.score for r in score_texts(table, F.col("doc_id") == 0, 3).collect()}
-    assert all(s < 0 for s in scores.values())
     assert score_texts(table.where("doc_id > 100"), F.lit(True)).collect() == []
     assert {r.model.n_known for r in score_texts(table, F.lit(None).cast("boolean")).collect()} == {0}
+
+
+def test_files_grow_with_the_text_and_change_no_score(spark, monkeypatch):
+    rng = random.Random(2)
+    table = spark.createDataFrame([(i, " ".join(f"w{rng.randrange(90)}" for _ in range(100))) for i in range(60)], "doc_id int, text string")
+    one = sorted(map(tuple, score_texts(table, F.lit(True)).collect()))
+    monkeypatch.setattr(language_model, "SHARD_TEXT", 3000)
+    shards = []
+    train = language_model.train
+    monkeypatch.setattr(language_model, "train", lambda docs, n: shards.append(n) or train(docs, n))
+    assert sorted(map(tuple, score_texts(table, F.lit(True)).collect())) == one
+    assert score_texts(table.where("doc_id < 30"), F.lit(True)).count() == 30
+    assert shards[0] > 1.8 * shards[1] > 5
