@@ -44,6 +44,7 @@ Streaming, over a landing folder that keeps receiving TSV files:
   per-star counts, or the runtime totals per export day, after every batch.
 * ``stream_quarantine``: append every rejected line to a Parquet folder.
 * ``stream_film_load``: add the typed films of each delivered content once.
+* ``stream_corrected_reports``: the five reports where corrected exports replace earlier ones.
 
 ``--checkpoint`` names the progress folder; by default it is derived from the
 job and the output under ``spark.checkpoint.dir``, so rerunning the same
@@ -95,6 +96,7 @@ STREAM_JOBS = {
     "stream_export_day_totals": "start_export_day_totals_stream",
     "stream_quarantine": "start_rejected_lines_stream",
     "stream_film_load": "start_film_load_stream",
+    "stream_corrected_reports": "start_corrected_reports_stream",
 }
 
 # Sub-folder of a CSV ingest's output that holds the converted TSV files.
