@@ -19,20 +19,13 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tabstats.llm.tokens import PieceCache
+from tabstats.llm.tokens import PieceCache, byte_characters
 
 #: Byte-level BPE's words: contractions, letters, digits and signs with one space before them, white space.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+").findall
 _NO_PAIR = np.iinfo(np.int64).max
 #: Tree nodes that are worked on at a time, bytes from which a word has a tree of its own, and characters of pieces that a cache keeps.
-NODES, LONG_WORD, CACHE_CHARS = 1 << 20, 512, 4_000_000
-
-
-def byte_characters() -> dict[str, int]:
-    """The character that stands for each byte in vocabularies: itself if printable, else the next from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
+NODES, LONG_WORD, CACHE_CHARS = 1 << 16, 512, 8_000_000
 
 
 class BytePairCodec(PieceCache):
@@ -175,11 +168,14 @@ class BytePairCodec(PieceCache):
 
     def ids_of(self, pieces: list[str]) -> Iterator[bytes]:
         """Ids of each piece; special tokens' strings are those tokens."""
-        parts = [self._split_special(piece) for piece in pieces]
-        words = [[part if i % 2 else _WORDS(part) for i, part in enumerate(own)] for own in parts]
-        ids = self._words(list({w for own in words for part in own[::2] for w in part}))
-        for own in words:
-            yield b"".join(self._special[p] if i % 2 else b"".join(map(ids.__getitem__, p)) for i, p in enumerate(own))
+        marked = {p: self._split_special(p) for p in pieces if any(map(p.__contains__, self._special))}
+        words = [[w for part in marked[p][::2] for w in _WORDS(part)] if p in marked else _WORDS(p) for p in pieces]
+        ids = self._words(list(set().union(*words)))
+        for piece, own in zip(pieces, words):
+            if piece in marked:
+                yield b"".join(self._special[p] if i % 2 else b"".join(map(ids.__getitem__, _WORDS(p))) for i, p in enumerate(marked[piece]))
+            else:
+                yield ids[own[0]] if len(own) == 1 else b"".join(map(ids.__getitem__, own))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, special tokens included; bytes that are no UTF-8 become replacement characters."""
@@ -204,7 +200,7 @@ def encode_text(text: Column | str, vocabulary: str) -> Column:
     """Token ids of a text column, as an array of integers; null and empty texts have none."""
 
     def encode(texts: pa.Array) -> pa.Array:
-        return _as_lists(list(codec(vocabulary).encode(texts.to_pylist())))
+        return _as_lists(list(codec(vocabulary).encode(texts)))
 
     # Not collapsed into the columns made from it, which would encode again for each.
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
@@ -215,7 +211,7 @@ def encode_and_decode(text: Column | str, vocabulary: str) -> Column:
 
     def both(texts: pa.Array) -> pa.Array:
         own = codec(vocabulary)
-        ids = list(own.encode(texts.to_pylist()))
+        ids = list(own.encode(texts))
         decoded = pa.array([own.decode(np.frombuffer(i, "<i4")) for i in ids], pa.string())
         return pa.StructArray.from_arrays([_as_lists(ids), decoded], ["ids", "text"])
 

@@ -168,7 +168,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 ids += end
                 n = len(ids) // 4
                 starts = [0, *range((n - 1) % capacity + 1, n, capacity)]

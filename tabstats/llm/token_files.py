@@ -48,7 +48,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         with files.open_output_stream(f"{where}/{name}.bin") as out:
             for batch in batches:
                 ids.append(batch.column(0).fill_null(NO_ID).to_numpy())
-                for encoded in encoder.encode(batch.column(1).to_pylist()):
+                for encoded in encoder.encode(batch.column(1)):
                     tokens = np.frombuffer(encoded + end, "<u4")
                     lengths.append(len(tokens))
                     out.write(tokens.astype(kind).tobytes())

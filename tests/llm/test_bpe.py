@@ -42,3 +42,13 @@ def test_very_long_words():
     words = ["a" * 1025, "ab" * 700, "".join(rng.choices("etaoinshré", k=100_000))]
     for word, encoded in zip(words, own.encode(words)):
         assert np.frombuffer(encoded, "<i4").tolist() == whole.encode(word, add_special_tokens=False).ids
+
+
+def test_texts_met_before_come_from_the_cache(monkeypatch):
+    own, merged = BytePairCodec(PATH), []
+    monkeypatch.setattr(own, "_words", lambda words, merge=own._words: merged.extend(words) or merge(words))
+    # Made-up words, five million characters of them.
+    text = " ".join(f"{i:x}".translate(str.maketrans("0123456789", "ghijklmnop")) * 2 for i in range(400_000))
+    first = list(own.encode([text]))
+    seen = len(merged)
+    assert list(own.encode([text])) == first and len(merged) == seen

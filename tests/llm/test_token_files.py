@@ -23,6 +23,17 @@ def test_pieces_encode_as_whole_texts(odd_texts, name, cache_chars, monkeypatch)
         assert np.frombuffer(ids, "<u4").tolist() == want, text
 
 
+def test_plain_words_go_to_the_model_once(monkeypatch):
+    encoder, seen = TextEncoder(tokenizer_file("byte_bpe_50k.json")), []
+    whole = encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda pieces: seen.extend(pieces) or whole(pieces))
+    # White space of several bytes belongs to the piece that it stands before.
+    texts = ["One word, one wórd; it's one\u2003 x2", "\u00a0 a word", None, "é \u3000\u3000 word."]
+    want = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == [want.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert sorted(seen) == sorted([" it's", " one\u2003 x2", "\u00a0 a", " \u3000\u3000 word."])
+
+
 def test_files_read_back_in_document_order(spark, odd_texts):
     path = tokenizer_file("word_bpe_49k.json")
     rows = [(1000 - 7 * i, t, None) for i, t in enumerate(odd_texts)] + [(None, "no id", 3), (1000, "again", 4)]
