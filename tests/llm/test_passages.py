@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from tabstats.llm.passages import compact_windows, drop_repeated_passages, repeated_passages
+from tabstats.llm.passages import common_part, compact_windows, drop_repeated_passages, longest_part, may_be_alike, repeated_passages
 from tabstats.llm.words import word_hashes
 
 SCHEMA = "doc_id bigint, text string, key int, cuts string"
@@ -36,6 +36,30 @@ def test_windows_are_those_of_brute_force():
     assert dict(zip(centres.tolist(), zip(first.tolist(), last.tolist()))) == want
 
 
+def test_bulk_check_rules_out_unlike_windows_only():
+    rng, own, other, found = random.Random(7), np.zeros((1500, 90), np.uint16), np.zeros((1500, 110), np.uint16), []
+    at, at_other = np.zeros(1500, int), np.zeros(1500, int)
+    for row in range(1500):
+        kinds = rng.choice([12, 60, 60_000])
+        mine = [rng.randrange(1, kinds) for _ in range(rng.randrange(20, 90))]
+        its = list(mine)
+        at[row] = at_other[row] = place = rng.randrange(len(mine))
+        for _ in range(rng.randrange(16)):
+            changed = rng.randrange(len(its))
+            if changed > at_other[row] or row % 2:
+                its[changed] = its[changed] if changed == at_other[row] else rng.randrange(1, kinds)
+            else:
+                its.insert(changed, rng.randrange(1, kinds))
+                at_other[row] += 1
+        own[row, : len(mine)], other[row, : len(its)] = mine, its
+        first, last, alike = common_part(mine, its, place, int(at_other[row]), 10)
+        longest = longest_part(np.array(mine, np.uint16), np.array(its, np.uint16), place, int(at_other[row]), 20, 0.8)
+        found.append(longest is not None or (alike >= 0.8 and last - first + 1 >= 20))
+    may, found = may_be_alike(own, other, at, at_other, 20, 0.8), np.array(found)
+    assert may[found].all() and found.sum() > 300
+    assert (~may).sum() > 0.5 * (~found).sum() > 50
+
+
 def _prose(rng: random.Random, n: int) -> list[str]:
     return [f"w{rng.randrange(5000)}" for _ in range(n)]
 
